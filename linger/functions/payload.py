@@ -57,60 +57,63 @@ def normalize_payload(value: Column) -> Column:
     return F.lower(value)
 
 
-def _field(doc: Column, name: str) -> tuple[Column, Column]:
-    sub = F.variant_get(doc, f"$.{name}", "variant")
-    return sub, F.schema_of_variant(sub)
-
-
-def _number(doc: Column, name: str, spark_type: str) -> tuple[Column, Column]:
-    """(value, is_bad) of a number field."""
-    sub, kind = _field(doc, name)
-    text = F.try_variant_get(sub, "$", "string")
-    as_number = F.try_variant_get(sub, "$", spark_type)
-    value = (
-        F.when(kind.isNull() | (kind == "VOID"), F.lit(0).cast(spark_type))
-        .when(kind == "STRING", F.when(text == "", F.lit(0).cast(spark_type)).when(text.rlike(_DIGITS), text.try_cast(spark_type)))
-        .when(kind.rlike(_NUMERIC_TYPES), as_number)
-    )
-    return value, value.isNull()
-
-
-def _string(doc: Column, name: str) -> tuple[Column, Column]:
-    """(value, is_bad) of a string field."""
-    sub, kind = _field(doc, name)
-    bad = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    value = F.when(kind.isNull() | (kind == "VOID"), F.lit(None).cast("string")).otherwise(
-        F.try_variant_get(sub, "$", "string")
-    )
-    return value, F.coalesce(bad, F.lit(False))
+def _stage(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """One projection step; later steps read these columns instead of repeating them."""
+    return df.select("*", *[expr.alias(name) for name, expr in columns.items()])
 
 
 def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the 13 typed sighting fields and ``reason`` to a frame of records.
 
     Fields are null for records that are not good JSON objects. The record
-    value itself is left as stored.
+    value itself is left as stored. The work is staged so that each field is
+    extracted from the parsed document once and typed once.
     """
     raw = F.col(value_col)
+    names = [name for name, _ in SIGHTING_FIELDS]
+    numbers = {name: dtype.simpleString() for name, dtype in SIGHTING_FIELDS if name in SIGHTING_NUMBER_FIELDS}
+
+    # 1. parse the lower-cased text; a JSON text starting with "{" is an object
     lowered = normalize_payload(raw)
-    doc_col = "__doc"
-    staged = df.withColumn(doc_col, F.try_parse_json(lowered))
-    doc = F.col(doc_col)
-    kind = F.schema_of_variant(doc)
-    is_object = kind.startswith("OBJECT")
-    # The parser stops after the first complete value; anything but white
-    # space after the closing brace makes the text more than one object.
-    trailing = ~F.regexp_replace(lowered, "\\s+$", "").endswith("}")
-
-    fields, number_bad, string_bad = {}, [], []
-    for name, dtype in SIGHTING_FIELDS:
-        if name in SIGHTING_NUMBER_FIELDS:
-            value, bad = _number(doc, name, dtype.simpleString())
-            number_bad.append(bad)
+    staged = _stage(
+        df,
+        {
+            "__doc": F.try_parse_json(lowered),
+            "__opens": F.regexp_replace(lowered, "^\\s+", "").startswith("{"),
+            # the parser stops after the first value: text after the closing
+            # brace makes the record more than one object
+            "__closes": F.regexp_replace(lowered, "\\s+$", "").endswith("}"),
+        },
+    )
+    # 2. each sighting field as its own variant value
+    staged = _stage(staged, {f"__v_{n}": F.variant_get(F.col("__doc"), f"$.{n}", "variant") for n in names})
+    # 3. its JSON type and its text
+    typed = {f"__k_{n}": F.schema_of_variant(F.col(f"__v_{n}")) for n in names}
+    typed.update({f"__s_{n}": F.try_variant_get(F.col(f"__v_{n}"), "$", "string") for n in numbers})
+    staged = _stage(staged, typed)
+
+    # 4. typed values and per-field verdicts
+    values, bad = {}, {}
+    for n in names:
+        kind, absent = F.col(f"__k_{n}"), F.col(f"__k_{n}").isNull() | (F.col(f"__k_{n}") == "VOID")
+        if n in numbers:
+            t, text = numbers[n], F.col(f"__s_{n}")
+            values[n] = (
+                F.when(absent, F.lit(0).cast(t))
+                .when(kind == "STRING", F.when(text == "", F.lit(0).cast(t)).when(text.rlike(_DIGITS), text.try_cast(t)))
+                .when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(F.col(f"__v_{n}"), "$", t))
+            )
         else:
-            value, bad = _string(doc, name)
-            string_bad.append(bad)
-        fields[name] = value
+            values[n] = F.when(absent, F.lit(None).cast("string")).otherwise(
+                F.try_variant_get(F.col(f"__v_{n}"), "$", "string")
+            )
+    staged = _stage(staged, {f"__x_{n}": values[n] for n in names})
+    number_bad = [F.col(f"__x_{n}").isNull() for n in numbers]
+    string_bad = [
+        F.coalesce(F.col(f"__k_{n}").startswith("OBJECT") | F.col(f"__k_{n}").startswith("ARRAY"), F.lit(False))
+        for n in names
+        if n not in numbers
+    ]
 
     def any_of(flags):
         out = flags[0]
@@ -121,14 +124,19 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(raw == "", F.lit("empty"))
-        .when(doc.isNull() | (is_object & trailing), F.lit("malformed"))
-        .when(~is_object, F.lit("not_object"))
+        .when(F.col("__doc").isNull() | (F.col("__opens") & ~F.col("__closes")), F.lit("malformed"))
+        .when(~F.col("__opens"), F.lit("not_object"))
         .when(any_of(number_bad), F.lit("bad_number"))
         .when(any_of(string_bad), F.lit("bad_string"))
-        .when(fields["timestamp"] == 0, F.lit("no_timestamp"))
+        .when(F.col("__x_timestamp") == 0, F.lit("no_timestamp"))
+    )
+    staged = _stage(staged, {"__reason": reason})
+    good = F.col("__reason").isNull() | (F.col("__reason") == "no_timestamp")
+    record = F.struct(
+        F.col("__reason").alias("reason"),
+        *[F.when(good, F.col(f"__x_{n}")).cast(dtype).alias(n) for n, dtype in SIGHTING_FIELDS],
     )
-    out = staged.withColumn("reason", reason)
-    good = F.col("reason").isNull() | (F.col("reason") == "no_timestamp")
-    for name, dtype in SIGHTING_FIELDS:
-        out = out.withColumn(name, F.when(good, fields[name]).cast(dtype))
-    return out.drop(doc_col)
+    # The decoded record leaves through a one-row generator. A later filter on
+    # ``reason`` then stays above it instead of being pushed down with every
+    # stage above inlined into the predicate, which would decode twice.
+    return staged.select(*df.columns, F.inline(F.array(record)))
