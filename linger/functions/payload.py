@@ -69,6 +69,9 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     value itself is left as stored. The work is staged so that each field is
     extracted from the parsed document once and typed once.
     """
+    # Repeated names must keep their last value rather than fail the parse; the
+    # parser reads this setting when the expression is built.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(value_col)
     names = [name for name, _ in SIGHTING_FIELDS]
     numbers = {name: dtype.simpleString() for name, dtype in SIGHTING_FIELDS if name in SIGHTING_NUMBER_FIELDS}
