@@ -167,6 +167,43 @@ def site_occupancy_per_batch(
     return joined.select(held["asset_group_id"], held["batch_id"], present["present"], held["new_devices"])
 
 
+def state_size_per_batch(
+    spark: SparkSession, tables_dir: str, batch_seconds: int = BATCH_SECONDS, ttl: int = TTL_SECONDS
+) -> DataFrame:
+    """Size of the last-seen state at each batch of the archive.
+
+    ``live_entries`` counts keys whose state is alive when the batch runs (a
+    batch of theirs within ``ttl`` seconds before it, this one included) and
+    ``written`` the keys this batch writes. The state table a run rewrites
+    holds about ``live_entries`` rows, so this sizes it.
+    """
+    t = archive_trace(spark, tables_dir)
+    reach = int(ttl) // int(batch_seconds)
+    cells = t.select(*KEY, F.explode(F.sequence(F.col("batch_id"), F.col("batch_id") + F.lit(reach))).alias("cell"))
+    live = cells.distinct().groupBy("cell").agg(F.count(F.lit(1)).alias("live_entries"))
+    written = t.groupBy("batch_id").agg(
+        F.max("batch_time").alias("batch_time"), F.count(F.lit(1)).alias("written")
+    )
+    j = written.join(live, written["batch_id"] == live["cell"])
+    return j.select("batch_id", "batch_time", "live_entries", "written")
+
+
+def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and UTC day: devices, visits started, late batches and dwell seconds.
+
+    ``visits_started`` counts key batches that reset (first, expired or gap) and
+    ``late_batches`` those that reached back to the stored time (overlap).
+    """
+    t = archive_trace(spark, tables_dir)
+    return t.groupBy("asset_group_id", utc_day(F.col("max_ts")).alias("day")).agg(
+        F.countDistinct("client_mac").alias("devices"),
+        F.count(F.lit(1)).alias("key_batches"),
+        F.count_if(F.col("branch").isin(*NEW_VISIT_BRANCHES)).alias("visits_started"),
+        F.count_if(F.col("branch") == "overlap").alias("late_batches"),
+        F.sum("increment").cast("long").alias("dwell_seconds"),
+    )
+
+
 _DAY = "DATE '1970-01-01' + CAST(floor({c} / 86400) AS INTEGER)"
 
 _VISITS_CTE = """,
@@ -226,3 +263,16 @@ FROM (SELECT asset_group_id, batch_id, any_value(batch_time) AS batch_time,
              count(*) FILTER (WHERE branch IN ('first', 'expired', 'gap')) AS new_devices
       FROM t GROUP BY 1, 2) h
 """
+STATE_SIZE_PER_BATCH_SQL = ARCHIVE_TRACE_SQL + """
+SELECT b.batch_id, b.batch_time,
+       (SELECT count(*) FROM (SELECT DISTINCT x.asset_group_id, x.client_mac FROM t x
+                              WHERE x.batch_time BETWEEN b.batch_time - 1800 AND b.batch_time)) AS live_entries,
+       b.written
+FROM (SELECT batch_id, any_value(batch_time) AS batch_time, count(*) AS written FROM t GROUP BY batch_id) b
+"""
+SITE_DAILY_SUMMARY_SQL = ARCHIVE_TRACE_SQL + f"""
+SELECT asset_group_id, {_DAY.format(c="max_ts")} AS day, count(DISTINCT client_mac) AS devices, count(*) AS key_batches,
+       count(*) FILTER (WHERE branch IN ('first', 'expired', 'gap')) AS visits_started,
+       count(*) FILTER (WHERE branch = 'overlap') AS late_batches, CAST(sum(increment) AS BIGINT) AS dwell_seconds
+FROM t GROUP BY 1, 2
+"""
