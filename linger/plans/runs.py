@@ -40,12 +40,18 @@ from linger.operators.offsets import (
 from linger.operators.state import alive_at, as_seed, snapshot_entries, upsert_state
 from linger.session import run_folder
 from linger.settings import DEFAULT_GROUP, KEY, DwellSettings
-from linger.sources.log import POSITION
-from linger.sources.tables import read_committed, read_ledger, read_log, read_snapshot
+from linger.sources.log import POSITION, spread_for_decoding
+from linger.sources.tables import read_committed, read_ledger, read_snapshot
+from linger.sources.tables import read_log as read_stored_log
 
 DEFAULTS = DwellSettings()
 
 
+def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log, spread over the cores when it arrives in few splits."""
+    return spread_for_decoding(read_stored_log(spark, tables_dir))
+
+
 def decoded_records(log: DataFrame, settings: DwellSettings = DEFAULTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded records with what a run needs: position, batch, key, event time, verdict.
 

@@ -25,6 +25,23 @@ def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
     return log.select(*wanted).distinct()
 
 
+def spread_for_decoding(log: DataFrame) -> DataFrame:
+    """Spread a raw log that arrives in fewer splits than the session has cores.
+
+    Decoding a payload costs far more than reading it. A log read as only a
+    few splits (a small file with few row groups, a micro-batch from a few
+    topic partitions) is dealt round-robin over all cores first. That moves at
+    most those few splits' bytes, so the exchange is bounded by cores times the
+    split size; a log that already has enough splits is used as read. Call it on
+    a plain scan: counting the partitions of a plan that holds an exchange would
+    start executing it.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores)
+
+
 def log_stream(
     spark: SparkSession,
     path: str,

@@ -35,7 +35,7 @@ from linger.functions.payload import UNREADABLE
 from linger.plans.runs import decoded_records, dwell_run, publish
 from linger.schemas import LEDGER_SCHEMA, STATE_SCHEMA
 from linger.settings import DEFAULT_GROUP, DwellSettings
-from linger.sources.log import POSITION
+from linger.sources.log import POSITION, spread_for_decoding
 
 
 class UnreadableRecords(RuntimeError):
@@ -103,7 +103,7 @@ class DwellStream:
 
     def step(self, records: DataFrame, epoch: int) -> None:
         """Process one micro-batch of raw log records."""
-        decoded = decoded_records(records, self.settings).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decoded_records(spread_for_decoding(records), self.settings).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if self.settings.on_error == "fail":
                 bad = decoded.where(F.col("reason").isin(*UNREADABLE)).select(*POSITION, "reason").limit(5).collect()
