@@ -1,0 +1,81 @@
+"""The catalogue of named jobs, for running one by name."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linger.plans import archive, offsets, records, reports, runs
+from linger.streaming import queries as streaming
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+JOBS: dict[str, Job] = {
+    # the raw log
+    "micro_batch": records.micro_batch,
+    "rate_limited_ingest": records.rate_limited_ingest,
+    "batch_load_profile": records.batch_load_profile,
+    "landing_duplicates": records.landing_duplicates,
+    "normalize_payload": records.normalize_payloads,
+    "decode_sightings": records.decode_sightings,
+    "quarantine_bad_records": records.quarantine_bad_records,
+    "decode_error_summary": records.decode_error_summary,
+    "arrival_lag_quantiles_approx": records.arrival_lag_quantiles_approx,
+    "log_offset_coverage": records.log_offset_coverage,
+    "batch_offset_ranges": records.batch_offset_ranges,
+    # the job over the log
+    "dwell_log_batch": runs.dwell_log_batch,
+    "dwell_seeded_run": runs.dwell_seeded_run,
+    "dwell_resume_run": runs.dwell_resume_run,
+    "dwell_backlog_catchup": runs.dwell_backlog_catchup,
+    "dwell_strict_run": runs.dwell_strict_run,
+    "dwell_legacy_key": runs.dwell_legacy_key,
+    "legacy_key_collisions": runs.legacy_key_collisions,
+    "split_key": runs.split_key,
+    "seed_state_from_snapshot": runs.seed_state_from_snapshot,
+    "last_seen_upsert": runs.last_seen_upsert,
+    "encode_results": runs.encode_results,
+    "result_sink": runs.result_sink,
+    # streaming
+    "sighting_source": streaming.stream_log_records,
+    "dwell_stream": streaming.dwell_stream,
+    "site_dwell_per_batch_stream": streaming.site_dwell_per_batch_stream,
+    # the archive
+    "presence_key": archive.presence_key,
+    "batch_last_seen": archive.batch_last_seen,
+    "batch_first_seen": archive.batch_first_seen,
+    "batch_extent": archive.batch_extent,
+    "last_seen_lookup": archive.last_seen_lookup,
+    "dwell_delta": archive.dwell_delta,
+    "dwell_increments": archive.dwell_increments,
+    "result_record": archive.result_record,
+    "visit_reset": archive.visit_reset,
+    "late_arrival": archive.late_arrival,
+    "state_regressions": archive.state_regressions,
+    "missing_timestamp_impact": archive.missing_timestamp_impact,
+    "dwell_branch_counts": archive.dwell_branch_counts,
+    "last_seen_expiry": archive.last_seen_expiry,
+    "mac_spelling_variants": archive.mac_spelling_variants,
+    # reports
+    "device_visits": reports.device_visits,
+    "site_dwell_hourly": reports.site_dwell_hourly,
+    "site_devices_hourly": reports.site_devices_hourly,
+    "site_devices_hourly_approx": reports.site_devices_hourly_approx,
+    "device_daily_dwell": reports.device_daily_dwell,
+    "top_sites_by_dwell": reports.top_sites_by_dwell,
+    "visit_length_quantiles_approx": reports.visit_length_quantiles_approx,
+    "repeat_visitors": reports.repeat_visitors,
+    "dwell_by_organization_daily": reports.dwell_by_organization_daily,
+    "site_occupancy_per_batch": reports.site_occupancy_per_batch,
+    "state_size_per_batch": reports.state_size_per_batch,
+    "site_daily_summary": reports.site_daily_summary,
+    # consumer progress
+    "offset_ledger": offsets.offset_ledger,
+    "resume_start_offsets": offsets.resume_start_offsets,
+    "resume_from_offsets": offsets.resume_from_offsets,
+    "resume_fallback": offsets.resume_fallback,
+    "consumer_lag": offsets.consumer_lag,
+    "ledger_commit_drift": offsets.ledger_commit_drift,
+    "ledger_completeness": offsets.ledger_completeness,
+}

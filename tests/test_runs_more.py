@@ -4,7 +4,6 @@ import calendar
 import math
 from collections import defaultdict
 
-import pytest
 
 from linger.plans import offsets, records, reports, runs
 
