@@ -143,3 +143,20 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     # ``reason`` then stays above it instead of being pushed down with every
     # stage above inlined into the predicate, which would decode twice.
     return staged.select(*df.columns, F.inline(F.array(record)))
+
+
+def fail_on_unreadable(decoded: DataFrame) -> DataFrame:
+    """Fail mode: stop at the first record that cannot be read.
+
+    The check is a ``raise_error`` inside the plan, so the task that meets the
+    record fails the job with its position; nothing is collected to check it.
+    """
+    message = F.concat(
+        F.lit("unreadable record ("),
+        F.col("reason"),
+        F.lit(") at "),
+        F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")),
+    )
+    return decoded.withColumn(
+        "reason", F.when(F.col("reason").isin(*UNREADABLE), F.raise_error(message)).otherwise(F.col("reason"))
+    )

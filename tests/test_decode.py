@@ -77,3 +77,17 @@ def test_quarantine_and_sightings_partition_the_log(spark, sf001):
     positions = records.read_log(spark, sf001).select("topic", "partition", "offset").distinct().count()
     no_ts = bad.where("reason = 'no_timestamp'").count()
     assert decoded.count() + bad.count() - no_ts == positions
+
+
+def test_fail_mode_stops_at_an_unreadable_record(spark, sf001):
+    with pytest.raises(Exception, match="unreadable record"):
+        records.decode_sightings(spark, sf001, on_error="fail").collect()
+
+
+def test_fail_mode_passes_a_clean_log(spark):
+    # made-up records, all readable
+    rows = [("t", 0, i, None, f'{{"timestamp":{100 + i},"client_mac":"m{i}"}}') for i in range(5)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, arrival timestamp, value string")
+    from linger.functions.payload import fail_on_unreadable
+
+    assert fail_on_unreadable(decode_payload(df)).where("reason is null").count() == 5
