@@ -52,7 +52,7 @@ def increment_rule(min_ts: Column, max_ts: Column, prev: Column, gap: int = GAP_
     )
 
 
-def dwell_trace(
+def dwell_window(
     extents: DataFrame,
     seed: DataFrame | None = None,
     *,
@@ -60,16 +60,13 @@ def dwell_trace(
     gap: int = GAP_SECONDS,
     ttl: int = TTL_SECONDS,
 ) -> DataFrame:
-    """Apply the rule to every key batch.
-
-    ``extents`` has ``key…, batch_id, batch_time, min_ts, max_ts`` (and may
-    carry more columns, passed through). ``seed`` is earlier state:
-    ``key…, last_ts, written_us`` with ``written_us`` the write time in unix
-    microseconds; a key may appear in it more than once, the latest write wins.
+    """The rule over every key batch, keeping the seed rows and marking each key's last row.
 
-    Adds ``prev``, ``prev_status`` (none, expired, alive), ``branch`` and
-    ``increment``. The window partitions by key only, so the exchange carries
-    one row per key batch and a key's rows are bounded by its batch count.
+    Rows from ``seed`` carry ``is_seed`` true. ``is_last`` marks the row that
+    leaves the key's state after the run: its latest batch, or its seed entry
+    when the run never saw the key. :func:`dwell_trace` drops the seed rows and
+    :func:`linger.operators.state.state_from_window` keeps the last rows, so
+    results and new state come from one exchange and one sort.
     """
     rows = extents.withColumn(_SEED, F.lit(False)).withColumn(
         _WRITTEN, F.col("batch_time").cast("long") * F.lit(1_000_000)
@@ -84,35 +81,62 @@ def dwell_trace(
         rows = rows.unionByName(seeded, allowMissingColumns=True)
 
     w = Window.partitionBy(*key).orderBy(F.col(_SEED).desc(), F.col("batch_id"), F.col(_WRITTEN), F.col("max_ts"))
-    prev_max = F.lag("max_ts").over(w)
-    prev_written = F.lag(_WRITTEN).over(w)
-    traced = rows.withColumn("__prev_max", prev_max).withColumn("__prev_written", prev_written)
-
+    traced = (
+        rows.withColumn("__prev_max", F.lag("max_ts").over(w))
+        .withColumn("__prev_written", F.lag(_WRITTEN).over(w))
+        .withColumn("is_last", F.lead(_WRITTEN).over(w).isNull())
+    )
     had_state = F.col("__prev_written").isNotNull()
     alive = had_state & (
         F.col("batch_time").cast("long") * F.lit(1_000_000) - F.col("__prev_written") <= F.lit(int(ttl) * 1_000_000)
     )
     prev = F.when(alive, F.col("__prev_max")).otherwise(F.lit(0)).cast("long")
     status = F.when(~had_state, F.lit("none")).when(alive, F.lit("alive")).otherwise(F.lit("expired"))
-    traced = (
-        traced.where(~F.col(_SEED))
-        .withColumn("prev", prev)
-        .withColumn("prev_status", status)
-    )
+    traced = traced.withColumn("prev", prev).withColumn("prev_status", status)
     p, lo, hi = F.col("prev"), F.col("min_ts"), F.col("max_ts")
+    reset = (
+        F.when(F.col("prev_status") == "none", F.lit("first"))
+        .when(F.col("prev_status") == "expired", F.lit("expired"))
+        .otherwise(F.lit("gap"))
+    )
     branch = (
         F.when(p >= lo, F.lit("overlap"))
-        .when(lo - p > F.lit(int(gap)), F.when(F.col("prev_status") == "none", F.lit("first")).when(F.col("prev_status") == "expired", F.lit("expired")).otherwise(F.lit("gap")))
+        .when(lo - p > F.lit(int(gap)), reset)
         .when(hi - p <= F.lit(int(gap)), F.lit("continue"))
         .otherwise(F.lit("straddle"))
     )
     return (
         traced.withColumn("branch", branch)
         .withColumn("increment", increment_rule(lo, hi, p, gap))
-        .drop(_SEED, _WRITTEN, "__prev_max", "__prev_written")
+        .withColumnRenamed(_SEED, "is_seed")
+        .withColumnRenamed(_WRITTEN, "written_us")
+        .drop("__prev_max", "__prev_written")
     )
 
 
+def dwell_trace(
+    extents: DataFrame,
+    seed: DataFrame | None = None,
+    *,
+    key=KEY,
+    gap: int = GAP_SECONDS,
+    ttl: int = TTL_SECONDS,
+) -> DataFrame:
+    """Apply the rule to every key batch.
+
+    ``extents`` has ``key…, batch_id, batch_time, min_ts, max_ts`` (and may
+    carry more columns, passed through). ``seed`` is earlier state:
+    ``key…, last_ts, written_us`` with ``written_us`` the write time in unix
+    microseconds; a key may appear in it more than once, the latest write wins.
+
+    Adds ``prev``, ``prev_status`` (none, expired, alive), ``branch`` and
+    ``increment``. The window partitions by key only, so the exchange carries
+    one row per key batch and a key's rows are bounded by its batch count.
+    """
+    window = dwell_window(extents, seed, key=key, gap=gap, ttl=ttl)
+    return window.where(~F.col("is_seed")).drop("is_seed", "written_us", "is_last")
+
+
 def with_visits(trace: DataFrame, key=KEY) -> DataFrame:
     """Number each key's visits: one starts at its first batch and at every reset."""
     w = Window.partitionBy(*key).orderBy("batch_id")

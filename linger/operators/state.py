@@ -81,6 +81,21 @@ def upsert_state(
     return state.where(alive_at(F.col("written_at"), horizon, ttl))
 
 
+def state_from_window(window: DataFrame, horizon: Column, ttl: int = TTL_SECONDS) -> DataFrame:
+    """New state from :func:`linger.operators.dwell.dwell_window`: each key's last row.
+
+    Equal to :func:`upsert_state` over the same input and seed, without a second
+    exchange: the window already holds every key's rows in order.
+    """
+    last = window.where(F.col("is_last")).select(
+        *KEY,
+        F.col("max_ts").alias("last_ts"),
+        F.timestamp_micros(F.col("written_us")).alias("written_at"),
+        F.when(~F.col("is_seed"), F.col("batch_id")).alias("batch_id"),
+    )
+    return last.where(alive_at(F.col("written_at"), horizon, ttl))
+
+
 def expiry_events(extents: DataFrame, ttl: int = TTL_SECONDS) -> DataFrame:
     """Each key batch whose state runs out before the key's next batch renews it.
 

@@ -27,7 +27,7 @@ from linger.functions.batches import arrival_batch, floor_div
 from linger.functions.keys import full_device, legacy_key_text, legacy_parts
 from linger.functions.messages import result_json
 from linger.functions.payload import UNREADABLE, decode_payload
-from linger.operators.dwell import dwell_trace, result_rows
+from linger.operators.dwell import dwell_trace, dwell_window, result_rows
 from linger.operators.extent import key_batch_extent
 from linger.operators.offsets import (
     PART,
@@ -37,7 +37,7 @@ from linger.operators.offsets import (
     records_from,
     start_offsets,
 )
-from linger.operators.state import alive_at, as_seed, snapshot_entries, upsert_state
+from linger.operators.state import alive_at, as_seed, snapshot_entries, state_from_window, upsert_state
 from linger.session import run_folder
 from linger.settings import DEFAULT_GROUP, KEY, DwellSettings
 from linger.sources.log import POSITION, spread_for_decoding
@@ -87,8 +87,13 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 @dataclass
 class RunOutput:
-    """The tables of one run, as lazy DataFrames."""
+    """The tables of one run, as lazy DataFrames.
 
+    ``window`` is the rule's window output; results and state both read it, so
+    a writer that keeps it in memory computes the rule once.
+    """
+
+    window: DataFrame
     trace: DataFrame
     results: DataFrame
     quarantine: DataFrame
@@ -112,15 +117,16 @@ def dwell_run(
     """
     extents = key_batch_extent(usable(decoded, settings))
     seed = as_seed(previous_state) if previous_state is not None else None
-    trace = dwell_trace(extents, seed, gap=settings.gap_seconds, ttl=settings.ttl_seconds)
+    window = dwell_window(extents, seed, gap=settings.gap_seconds, ttl=settings.ttl_seconds)
+    trace = window.where(~F.col("is_seed")).drop("is_seed", "written_us", "is_last")
     horizon = decoded.select(F.max("batch_time")).scalar()
-    state = upsert_state(extents, previous_state, horizon=horizon, ttl=settings.ttl_seconds)
+    state = state_from_window(window, horizon, settings.ttl_seconds)
     consumed = consumed_ends(decoded.select(*POSITION))
     if old_ledger is None:
         ledger = consumed.select(F.lit(group).alias("group_id"), *PART, F.col("consumed_end").alias("next_offset"))
     else:
         ledger = merge_ledger(consumed, old_ledger, group)
-    return RunOutput(trace, result_rows(trace), quarantined(decoded), state, ledger)
+    return RunOutput(window, trace, result_rows(trace), quarantined(decoded), state, ledger)
 
 
 def write_run(out: RunOutput, folder: str, decoded: DataFrame | None = None) -> dict[str, str]:
@@ -134,6 +140,7 @@ def write_run(out: RunOutput, folder: str, decoded: DataFrame | None = None) ->
     paths = {name: f"{folder}/{name}" for name in ("results", "quarantine", "state", "ledger", "ledger_copy")}
     if decoded is not None:
         decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    out.window.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out.results.write.mode("overwrite").parquet(paths["results"])
         out.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
@@ -142,6 +149,7 @@ def write_run(out: RunOutput, folder: str, decoded: DataFrame | None = None) ->
         ledger.write.mode("overwrite").parquet(paths["ledger"])
         ledger.sparkSession.read.parquet(paths["ledger"]).write.mode("overwrite").parquet(paths["ledger_copy"])
     finally:
+        out.window.unpersist()
         if decoded is not None:
             decoded.unpersist()
     return paths

@@ -31,15 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from linger.functions.payload import UNREADABLE
+from linger.functions.payload import fail_on_unreadable
 from linger.plans.runs import decoded_records, dwell_run, publish
 from linger.schemas import LEDGER_SCHEMA, STATE_SCHEMA
 from linger.settings import DEFAULT_GROUP, DwellSettings
-from linger.sources.log import POSITION, spread_for_decoding
-
-
-class UnreadableRecords(RuntimeError):
-    """Fail mode met a record it cannot read; the batch and the run stop."""
+from linger.sources.log import spread_for_decoding
 
 
 class DwellStream:
@@ -103,12 +99,12 @@ class DwellStream:
 
     def step(self, records: DataFrame, epoch: int) -> None:
         """Process one micro-batch of raw log records."""
-        decoded = decoded_records(spread_for_decoding(records), self.settings).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decoded_records(spread_for_decoding(records), self.settings)
+        if self.settings.on_error == "fail":
+            # the first action on the micro-batch fails it before anything is written
+            decoded = fail_on_unreadable(decoded)
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if self.settings.on_error == "fail":
-                bad = decoded.where(F.col("reason").isin(*UNREADABLE)).select(*POSITION, "reason").limit(5).collect()
-                if bad:
-                    raise UnreadableRecords(f"micro-batch {epoch} holds unreadable records, e.g. {bad}")
             out = dwell_run(
                 decoded,
                 settings=self.settings,
@@ -116,6 +112,7 @@ class DwellStream:
                 old_ledger=self.previous_ledger(epoch),
                 group=self.group,
             )
+            window = out.window.persist(StorageLevel.MEMORY_AND_DISK)
             results = out.results.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 results.write.mode("overwrite").parquet(self.path("results", epoch))
@@ -140,6 +137,7 @@ class DwellStream:
                 self._phase("rolled_up", epoch)
             finally:
                 results.unpersist()
+                window.unpersist()
         finally:
             decoded.unpersist()
 

@@ -104,3 +104,19 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
     assert exact.keys() == approx.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_state_from_the_window_equals_the_grouped_upsert(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from linger.operators.dwell import dwell_window
+    from linger.operators.extent import key_batch_extent
+    from linger.operators.state import as_seed, state_from_window, upsert_state
+
+    decoded = runs.decoded_records(runs.read_log(spark, sf001))
+    extents = key_batch_extent(runs.usable(decoded))
+    previous = runs.snapshot_state(spark, sf001)
+    horizon = decoded.select(F.max("batch_time")).scalar()
+    a = state_from_window(dwell_window(extents, as_seed(previous)), horizon)
+    b = upsert_state(extents, previous, horizon=horizon)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
