@@ -95,7 +95,7 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     typed.update({f"__s_{n}": F.try_variant_get(F.col(f"__v_{n}"), "$", "string") for n in numbers})
     staged = _stage(staged, typed)
 
-    # 4. typed values and per-field verdicts
+    # 4. typed values and per-field checks
     values, bad = {}, {}
     for n in names:
         kind, absent = F.col(f"__k_{n}"), F.col(f"__k_{n}").isNull() | (F.col(f"__k_{n}") == "VOID")

@@ -53,7 +53,7 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_records(log: DataFrame, settings: DwellSettings = DEFAULTS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded records with what a run needs: position, batch, key, event time, verdict.
+    """Decoded records with what a run needs: position, batch, key, event time, reason.
 
     The raw value is kept only for records that are set aside; ``keep`` names
     further input columns to carry along.

@@ -7,7 +7,7 @@ import pytest
 from linger.functions.payload import decode_payload
 from linger.plans import records
 
-from .reference_decoder import decode
+from .plain_decoder import decode
 
 # Payloads made up for this test, covering each way a record can be bad.
 PAYLOADS = [

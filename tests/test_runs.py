@@ -8,7 +8,7 @@ import pytest
 from linger.plans import runs
 from linger.sources.tables import read_log, read_snapshot
 
-from .reference_decoder import decode
+from .plain_decoder import decode
 from .sequential_model import replay
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from linger.plans import offsets, records, reports, runs
 
-from .reference_decoder import decode
+from .plain_decoder import decode
 from .sequential_model import replay
 from .test_runs import snapshot_seed, usable_rows
 
