@@ -52,14 +52,20 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_for_decoding(read_stored_log(spark, tables_dir))
 
 
-def decoded_records(log: DataFrame, settings: DwellSettings = DEFAULTS, keep: tuple[str, ...] = ()) -> DataFrame:
+def decoded_records(
+    log: DataFrame,
+    settings: DwellSettings = DEFAULTS,
+    keep: tuple[str, ...] = (),
+    batch: tuple | None = None,
+) -> DataFrame:
     """Decoded records with what a run needs: position, batch, key, event time, reason.
 
     The raw value is kept only for records that are set aside; ``keep`` names
-    further input columns to carry along.
+    further input columns to carry along. ``batch`` overrides the batch of a
+    record, ``(batch_id, batch_time)`` columns, which otherwise is its arrival tick.
     """
     d = decode_payload(log)
-    batch_id, batch_time = arrival_batch(F.col("arrival"), settings.batch_seconds)
+    batch_id, batch_time = batch or arrival_batch(F.col("arrival"), settings.batch_seconds)
     return d.select(
         *POSITION,
         "arrival",

@@ -17,9 +17,14 @@ aggregates and windows cannot express the rule (a streaming ``lag`` is not
 allowed, and a streaming aggregate would merge batches), which is why the rule
 runs on each micro-batch as a batch DataFrame.
 
-A micro-batch may hold several 120 s batches (a delivery of files, or a
-backlog); the rule orders them itself. A 120 s batch must not be split across
-micro-batches.
+Batches come from one of two clocks. ``batch_by="arrival"`` (stored data,
+replays) cuts 120 s batches from each record's arrival time; a micro-batch may
+then hold several of them (a delivery of files, a backlog), which the rule
+orders itself, and a 120 s batch must not be split across micro-batches.
+``batch_by="trigger"`` (a live topic) makes each micro-batch one batch: its
+number is the batch id and the trigger's timestamp its ``batch_time``. That
+timestamp is a ``current_timestamp()`` column of the streaming DataFrame, which
+Spark keeps in its offset log, so a retried micro-batch sees the same clock.
 """
 
 from __future__ import annotations
@@ -38,6 +43,9 @@ from linger.settings import DEFAULT_GROUP, DwellSettings
 from linger.sources.log import spread_for_decoding
 
 
+_TICK = "__trigger_time"
+
+
 class DwellStream:
     """The dwell job as a ``foreachBatch`` step writing under ``folder``.
 
@@ -59,7 +67,11 @@ class DwellStream:
         initial_state: DataFrame | None = None,
         initial_ledger: DataFrame | None = None,
         on_phase: Callable[[str, int], None] | None = None,
+        batch_by: str = "arrival",
     ):
+        if batch_by not in ("arrival", "trigger"):
+            raise ValueError(f"batch_by must be 'arrival' or 'trigger', not {batch_by!r}")
+        self.batch_by = batch_by
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.settings = settings
@@ -99,7 +111,10 @@ class DwellStream:
 
     def step(self, records: DataFrame, epoch: int) -> None:
         """Process one micro-batch of raw log records."""
-        decoded = decoded_records(spread_for_decoding(records), self.settings)
+        batch = None
+        if self.batch_by == "trigger":
+            batch = (F.lit(epoch).cast("long"), F.unix_seconds(F.col(_TICK)))
+        decoded = decoded_records(spread_for_decoding(records), self.settings, batch=batch)
         if self.settings.on_error == "fail":
             # the first action on the micro-batch fails it before anything is written
             decoded = fail_on_unreadable(decoded)
@@ -143,6 +158,8 @@ class DwellStream:
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, trigger: dict | None = None):
         """Start the query; its checkpoint decides where a restart resumes."""
+        if self.batch_by == "trigger":
+            stream = stream.withColumn(_TICK, F.current_timestamp())
         writer = stream.writeStream.foreachBatch(self.step).option(
             "checkpointLocation", checkpoint or f"{self.folder}/_checkpoint"
         )
