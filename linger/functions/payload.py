@@ -88,35 +88,43 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
             "__closes": F.regexp_replace(lowered, "\\s+$", "").endswith("}"),
         },
     )
-    # 2. each sighting field as its own variant value
-    staged = _stage(staged, {f"__v_{n}": F.variant_get(F.col("__doc"), f"$.{n}", "variant") for n in names})
-    # 3. its JSON type and its text
-    typed = {f"__k_{n}": F.schema_of_variant(F.col(f"__v_{n}")) for n in names}
-    typed.update({f"__s_{n}": F.try_variant_get(F.col(f"__v_{n}"), "$", "string") for n in numbers})
+    # 2. all sighting fields in one cast of the document to a struct: number
+    #    fields stay variants (their JSON type decides how they read), string
+    #    fields become text (a number gives its text, an object its JSON text)
+    fields_type = ", ".join(f"{n}: {'variant' if n in numbers else 'string'}" for n in names)
+    staged = _stage(staged, {"__f": F.try_variant_get(F.col("__doc"), "$", f"struct<{fields_type}>")})
+    # 3. the JSON type of each number field, and its text
+    typed = {f"__k_{n}": F.schema_of_variant(F.col(f"__f.{n}")) for n in numbers}
+    typed.update({f"__s_{n}": F.try_variant_get(F.col(f"__f.{n}"), "$", "string") for n in numbers})
     staged = _stage(staged, typed)
 
     # 4. typed values and per-field checks
-    values, bad = {}, {}
+    values = {}
     for n in names:
-        kind, absent = F.col(f"__k_{n}"), F.col(f"__k_{n}").isNull() | (F.col(f"__k_{n}") == "VOID")
         if n in numbers:
-            t, text = numbers[n], F.col(f"__s_{n}")
+            t, text, kind = numbers[n], F.col(f"__s_{n}"), F.col(f"__k_{n}")
+            absent = kind.isNull() | (kind == "VOID")
             values[n] = (
                 F.when(absent, F.lit(0).cast(t))
                 .when(kind == "STRING", F.when(text == "", F.lit(0).cast(t)).when(text.rlike(_DIGITS), text.try_cast(t)))
-                .when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(F.col(f"__v_{n}"), "$", t))
+                .when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(F.col(f"__f.{n}"), "$", t))
             )
         else:
-            values[n] = F.when(absent, F.lit(None).cast("string")).otherwise(
-                F.try_variant_get(F.col(f"__v_{n}"), "$", "string")
-            )
+            values[n] = F.col(f"__f.{n}")
     staged = _stage(staged, {f"__x_{n}": values[n] for n in names})
+
+    def container(n: str):
+        # Only text that opens like an object or array can be one; the JSON
+        # type is looked up for those few values alone.
+        text = F.col(f"__x_{n}")
+        kind = F.schema_of_variant(F.variant_get(F.col("__doc"), f"$.{n}", "variant"))
+        return F.coalesce(
+            (text.startswith("{") | text.startswith("[")) & (kind.startswith("OBJECT") | kind.startswith("ARRAY")),
+            F.lit(False),
+        )
+
     number_bad = [F.col(f"__x_{n}").isNull() for n in numbers]
-    string_bad = [
-        F.coalesce(F.col(f"__k_{n}").startswith("OBJECT") | F.col(f"__k_{n}").startswith("ARRAY"), F.lit(False))
-        for n in names
-        if n not in numbers
-    ]
+    string_bad = [container(n) for n in names if n not in numbers]
 
     def any_of(flags):
         out = flags[0]
