@@ -82,10 +82,16 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
         df,
         {
             "__doc": F.try_parse_json(lowered),
-            "__opens": F.regexp_replace(lowered, "^\\s+", "").startswith("{"),
+            # almost every record opens and closes on a brace; the white-space
+            # trimming copy is made only for the others
+            "__opens": F.when(lowered.startswith("{"), F.lit(True)).otherwise(
+                F.regexp_replace(lowered, "^\\s+", "").startswith("{")
+            ),
             # the parser stops after the first value: text after the closing
             # brace makes the record more than one object
-            "__closes": F.regexp_replace(lowered, "\\s+$", "").endswith("}"),
+            "__closes": F.when(lowered.endswith("}"), F.lit(True)).otherwise(
+                F.regexp_replace(lowered, "\\s+$", "").endswith("}")
+            ),
         },
     )
     # 2. all sighting fields in one cast of the document to a struct: number
