@@ -8,6 +8,7 @@ record, which gets a new offset and is a separate record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linger.schemas import LOG_SCHEMA
 
@@ -25,6 +26,27 @@ def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
     return log.select(*wanted).distinct()
 
 
+def repeated_positions(log: DataFrame, folder: str) -> DataFrame:
+    """Positions stored more than once, written to ``folder`` and read back.
+
+    Only the three position columns cross the exchange. Written out, the
+    table has a known size, so a join against it is planned as a broadcast
+    when it is small (the usual case: copies are rare) and as a shuffle join
+    when it is not; the log's payloads are never shuffled to find copies.
+    """
+    repeated = log.groupBy(*POSITION).count().where(F.col("count") > 1).select(*POSITION)
+    repeated.write.mode("overwrite").parquet(folder)
+    return log.sparkSession.read.parquet(folder)
+
+
+def once_per_position(log: DataFrame, folder: str) -> DataFrame:
+    """Each stored record once: rows at repeated positions are deduplicated, the rest pass as read."""
+    repeated = repeated_positions(log, folder)
+    single = log.join(repeated, POSITION, "left_anti")
+    copies = log.join(repeated, POSITION, "left_semi").dropDuplicates(POSITION)
+    return single.unionByName(copies)
+
+
 def spread_for_decoding(log: DataFrame) -> DataFrame:
     """Spread a raw log that arrives in fewer splits than the session has cores.
 

@@ -91,3 +91,18 @@ def test_fail_mode_passes_a_clean_log(spark):
     from linger.functions.payload import fail_on_unreadable
 
     assert fail_on_unreadable(decode_payload(df)).where("reason is null").count() == 5
+
+
+def test_one_row_per_position_when_copies_are_stored(spark, data_root):
+    tables = f"{data_root}/odd"
+    if not os.path.isdir(tables):
+        pytest.skip("no odd tables")
+    positions = records.read_log(spark, tables).select("topic", "partition", "offset").distinct().count()
+    good = records.decode_sightings(spark, tables)
+    bad = records.quarantine_bad_records(spark, tables)
+    for df in (good, bad):
+        assert df.count() == df.select("topic", "partition", "offset").distinct().count()
+    no_ts = bad.where("reason = 'no_timestamp'").count()
+    assert good.count() + bad.count() - no_ts == positions
+    normalized = records.normalize_payloads(spark, tables)
+    assert normalized.count() == positions
