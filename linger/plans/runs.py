@@ -332,7 +332,9 @@ def last_seen_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_records(read_log(spark, tables_dir))
     previous = snapshot_state(spark, tables_dir)
     extents = key_batch_extent(usable(decoded))
-    state = upsert_state(extents, previous)
+    # entries are kept while alive at the log's last batch, records of any kind counted
+    horizon = decoded.select(F.max("batch_time")).scalar()
+    state = upsert_state(extents, previous, horizon=horizon)
     folder = run_folder(spark, "last_seen_upsert")
     previous.withColumn("batch_id", F.lit(None).cast("long")).write.parquet(f"{folder}/version=0")
     state.write.parquet(f"{folder}/version=1")
