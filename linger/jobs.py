@@ -70,6 +70,7 @@ JOBS: dict[str, Job] = {
     "site_occupancy_per_batch": reports.site_occupancy_per_batch,
     "state_size_per_batch": reports.state_size_per_batch,
     "site_daily_summary": reports.site_daily_summary,
+    "visit_length_by_hour_of_day": reports.visit_length_by_hour_of_day,
     # consumer progress
     "offset_ledger": offsets.offset_ledger,
     "resume_start_offsets": offsets.resume_start_offsets,

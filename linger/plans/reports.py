@@ -167,6 +167,22 @@ def site_occupancy_per_batch(
     return joined.select(held["asset_group_id"], held["batch_id"], present["present"], held["new_devices"])
 
 
+def visit_length_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and their median dwell per site by UTC hour of day of the visit's start.
+
+    Compares sites' traffic shapes: when visits begin and how long they last.
+    ``visits`` is exact; ``median_dwell`` comes from a mergeable quantile sketch
+    (rank error at most visits / 10,000), so a busy site's visits are never
+    gathered in one task.
+    """
+    v = device_visits(spark, tables_dir)
+    hour = (F.pmod(F.col("start_ts"), F.lit(SECONDS_PER_DAY)) / F.lit(SECONDS_PER_HOUR)).cast("int")
+    return v.groupBy("asset_group_id", hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.percentile_approx("dwell_seconds", 0.5, PERCENTILE_ACCURACY).cast("long").alias("median_dwell"),
+    )
+
+
 def state_size_per_batch(
     spark: SparkSession, tables_dir: str, batch_seconds: int = BATCH_SECONDS, ttl: int = TTL_SECONDS
 ) -> DataFrame:

@@ -120,3 +120,15 @@ def test_state_from_the_window_equals_the_grouped_upsert(spark, sf001):
     a = state_from_window(dwell_window(extents, as_seed(previous)), horizon)
     b = upsert_state(extents, previous, horizon=horizon)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_visit_length_by_hour_of_day(spark, sf001):
+    per_cell = defaultdict(list)
+    for r in reports.device_visits(spark, sf001).collect():
+        per_cell[(r.asset_group_id, (r.start_ts % 86400) // 3600)].append(r.dwell_seconds)
+    got = reports.visit_length_by_hour_of_day(spark, sf001).collect()
+    assert {(r.asset_group_id, r.hour_of_day) for r in got} == set(per_cell)
+    for r in got:
+        vals = per_cell[(r.asset_group_id, r.hour_of_day)]
+        assert r.visits == len(vals)
+        assert within_rank(vals, 0.5, r.median_dwell)
