@@ -252,6 +252,12 @@ def _merge(spark: SparkSession, labels: DataFrame, links: DataFrame) -> DataFram
     return written(spark, joined.select("doc_id", "signature", F.coalesce("root", "component").alias("component")), "labels")
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs(doc_id, text, ...)`` that their groups keep, as they are. Rows without ``doc_id`` all stay."""
+    others = near_duplicate_groups(spark, docs).where("not kept").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every stored document, and whether the document is the one to keep."""
     return near_duplicate_groups(spark, read_table(spark, tables_dir, "documents"))

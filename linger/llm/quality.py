@@ -101,7 +101,7 @@ def _number_to_draw(weights: DataFrame, labels: DataFrame) -> int:
 
 
 def quality_sample(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """(doc_id, log_weight, selected) for every row of ``docs(doc_id, text, ...)``.
+    """(doc_id, log_weight, selected, seed) for every row of ``docs(doc_id, text, ...)``; ``seed`` is a hash of both.
 
     ``labels(doc_id, good)`` marks good and bad examples; at most about
     ``LABELLED`` of them are used, and labels that contradict each other are not.
@@ -126,6 +126,13 @@ def quality_sample(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed
     return weights.select("doc_id", "log_weight", (key >= F.lit(str(cut.key)).cast(KEY)).alias("selected"), "seed")
 
 
+def selected_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_sample` selects, as they are."""
+    rejected = quality_sample(spark, docs, labels).where("not selected").select(F.col("seed").alias("__seed")).distinct()
+    seed = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.join(rejected, seed == F.col("__seed"), "left_anti")
+
+
 def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good: labelled of quality and not toxic. Toxic texts of quality say nothing about quality and are left out."""
     labels = read_table(spark, tables_dir, "labels")
