@@ -8,10 +8,10 @@ each chunk and each place that may differ therefore brings every such pair
 together. Linked pairs at the threshold differ in more values about three
 times in 100,000.
 
-Only components are wanted, so pairs are not enumerated: a component looks for
-its nearest foreign signatures, those candidates are confirmed on whole shingle
-sets, and linked components merge. Rounds go on, with more candidates each,
-until no candidate between different components is left unchecked.
+Pairs are not enumerated. First, every signature joins its nearest one, and the
+groups so formed join each other, until no two groups hold signatures within the
+distance: each group is a family. Then the members of a family are compared on
+their whole shingle sets, and the links that hold a component together remain.
 """
 
 from __future__ import annotations
@@ -34,9 +34,12 @@ VALUES = 40
 DISTANCE = 16
 CHUNK_ERRORS = 1
 
-# Members of one key that a task compares at once; larger keys are compared block by block.
+# Members of one key or family that a task compares at once; larger ones are compared block by block.
 BLOCK = 1024
 
+# Shingles counted at once when the members of a family are compared.
+COLUMNS = 4096
+
 _FACTORS = constants(VALUES, 3) | np.uint64(1)
 _OFFSETS = constants(VALUES, 4)
 
@@ -90,8 +93,8 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _nearest(width: int):
-    """Candidates of each group of rows: the ``width`` nearest foreign signatures of every component in it."""
+def _nearest():
+    """For every component in a group of rows, the pair with the nearest foreign signature; ``more`` if others were left."""
     keys = chunk_keys()
     covers = np.zeros((VALUES, len(keys)), np.float32)
     for k, places in enumerate(keys):
@@ -122,8 +125,7 @@ def _nearest(width: int):
             order = np.lexsort((ids[other], ids[own], apart, components[own], group[own]))
             g, c = group[own][order], components[own][order]
             starts = np.flatnonzero(np.r_[True, (g[1:] != g[:-1]) | (c[1:] != c[:-1])]) if len(g) else np.empty(0, int)
-            rank = np.arange(len(g)) - np.repeat(starts, np.diff(np.r_[starts, len(g)]))
-            chosen[order[rank < width]] = True
+            chosen[order[starts]] = True
         more = not chosen.all()
         a, b = ids[a[chosen]], ids[b[chosen]]
         return pa.record_batch(
@@ -148,19 +150,72 @@ def _nearest(width: int):
     return run
 
 
-def _confirm(percent: int):
+def linked_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each of some sets of hashes, the first one that links lead to."""
+    n = len(sets)
+    values, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    new = np.r_[True, np.diff(values[order]) != 0]
+    column = np.cumsum(new) - 1
+    several = np.bincount(column)[column] > 1
+    owner, column = owner[order][several], (np.cumsum(new[several]) - 1)
+    shared = np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((n, COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        shared += holds @ holds.T
+    sizes = np.array([len(s) for s in sets], float)
+    links = 100 * shared.astype(float) >= percent * (sizes[:, None] + sizes - shared)
+    root = np.full(n, -1)
+    for i in range(n):
+        reached = np.array([i] if root[i] < 0 else [], int)
+        while len(reached):
+            root[reached] = i
+            reached = np.flatnonzero(links[reached].any(0) & (root < 0))
+    return root
+
+
+def _links(percent: int):
+    """Links within each group of rows, enough to hold its components together."""
+
+    def links(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        root = linked_members(sets, percent)
+        ids, apart = np.array(ids), root != np.arange(len(ids))
+        return pa.record_batch([pa.array(ids[root[apart]]), pa.array(ids[apart])], names=["a", "b"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, sets = None, [], []
         for batch in batches:
-            sets = []
-            for column in (batch.column(2), batch.column(3)):
-                sets.append([h[x:y] for _, _, h, b in shingle_sets(column, SHINGLE_WORDS) for x, y in zip(b[:-1], b[1:])])
-            shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
-            linked = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(shared, *sets)]
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+            groups, names = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for row, _, hashes, bounds in shingle_sets(batch.column(2), SHINGLE_WORDS):
+                for i, (x, y) in enumerate(zip(bounds[:-1], bounds[1:]), row):
+                    if groups[i] != group:
+                        if ids:
+                            yield links(ids, sets)
+                        group, ids, sets = groups[i], [], []
+                    ids.append(names[i])
+                    sets.append(hashes[x:y])
+        if ids:
+            yield links(ids, sets)
 
     return run
 
 
+def _in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """``members(doc_id, members, ...)`` with ``group``: equal for up to two blocks of a key's rows that are to be compared.
+
+    Any two rows of a key share a group. A key of at most ``BLOCK`` rows is one group.
+    """
+    pair = F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        members.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+        .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("group", F.when(F.col("blocks") == 1, F.col(key)).otherwise(pair))
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs(doc_id, text, ...)``.
 
@@ -193,21 +248,21 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
         "doc_id", "signature", F.col("doc_id").alias("component")
     )
     labels = written(spark, labels, "labels")
-    candidates = None
-    width = 1
-    while True:
-        pairs = written(spark, _candidates(shared, labels, width), "candidate-pairs")
-        if candidates is None:
-            # Whatever has a candidate at all has one now, so texts are fetched once.
-            ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            candidates = written(spark, texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-        a, b = candidates.toDF("a", "text_a"), candidates.toDF("b", "text_b")
-        both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-        links = both.mapInArrow(_confirm(percent), "a long, b long")
-        labels = _merge(spark, labels, links)
-        if not pairs.where("more").limit(1).count():
-            break
-        width *= 8
+    more = True
+    while more:
+        pairs = written(spark, _candidates(shared, labels), "candidate-pairs")
+        labels = _merge(spark, labels, pairs)
+        more = bool(pairs.where("more").limit(1).count())
+    families = labels.select("doc_id", "component", F.count("*").over(Window.partitionBy("component")).alias("members"))
+    compared = _in_blocks(families.where("members > 1"), "component").select("group", "doc_id")
+    links = (
+        compared.join(texts, "doc_id")
+        .select("group", "doc_id", "text")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(_links(percent), "a long, b long")
+    )
+    labels = component_roots(spark, links).toDF("doc_id", "component")
     roots = labels.select("doc_id", "component").join(
         classes.select("doc_id", "set_a", "set_b", "n_shingles"), "doc_id", "right"
     )
@@ -220,24 +275,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     )
 
 
-def _candidates(shared: DataFrame, labels: DataFrame, width: int) -> DataFrame:
-    members = shared.join(labels, "doc_id")
+def _candidates(shared: DataFrame, labels: DataFrame) -> DataFrame:
     key = Window.partitionBy("key")
-    members = members.withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)})
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")
-    members = (
-        members.where("low <> high")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("group", F.when(F.col("blocks") == 1, F.col("key")).otherwise(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))))
-    )
+    members = shared.join(labels, "doc_id").withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)})
     return (
-        members.select("group", "place", "doc_id", "component", "signature")
+        _in_blocks(members.where("low <> high"), "key")
+        .select("group", "place", "doc_id", "component", "signature")
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(_nearest(width), "a long, b long, more boolean")
+        .mapInArrow(_nearest(), "a long, b long, more boolean")
         .groupBy("a", "b")
         .agg(F.max("more").alias("more"))
     )
