@@ -8,9 +8,9 @@ each chunk and each place that may differ therefore brings every such pair
 together. Linked pairs at the threshold differ in more values about three
 times in 100,000.
 
-Pairs are not enumerated. First, every signature joins its nearest one, and the
-groups so formed join each other, until no two groups hold signatures within the
-distance: each group is a family. Then the members of a family are compared on
+Pairs are not enumerated. First, every signature joins one within the distance, and
+the groups so formed join each other, until no two groups hold signatures within
+the distance: each group is a family. Then the members of a family are compared on
 their whole shingle sets, and the links that hold a component together remain.
 """
 
@@ -88,66 +88,58 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for p in places:
                 total = mixed(total + signatures[:, p] * _FACTORS[p])
             yield pa.record_batch(
-                [pa.array(total.view(np.int64)), pa.array(np.full(len(total), k, np.int32)), batch.column(0)],
-                names=["key", "place", "doc_id"],
+                [pa.array(total.view(np.int64)), batch.column(0)],
+                names=["key", "doc_id"],
             )
 
 
-def _nearest():
-    """For every component in a group of rows, the pair with the nearest foreign signature; ``more`` if others were left."""
-    keys = chunk_keys()
-    covers = np.zeros((VALUES, len(keys)), np.float32)
-    for k, places in enumerate(keys):
-        covers[list(places), k] = 1
-    sizes = covers.sum(0)
-
-    def pairs(group, place, ids, components, signatures):
-        found = []
-        here = np.arange(len(group))
-        for step in range(1, len(group)):
-            here = here[: np.searchsorted(here, len(group) - step)]
+def _joined_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every component in a group of rows, a pair with the first foreign one it is near to; ``more`` if pairs were left.
+
+    Groups that share members mostly name the same pairs, as all of them prefer the smallest component.
+    """
+
+    def pairs(group, ids, components, signatures):
+        n = len(group)
+        order = np.lexsort((ids, components))
+        rank = np.empty(n, np.int64)
+        rank[order] = np.arange(n)
+        first, total = np.full(n, n), 0
+        here = np.arange(n)
+        for step in range(1, n):
+            here = here[: np.searchsorted(here, n - step)]
             here = here[group[here + step] == group[here]]
             if not len(here):
                 break
             a = here[components[here] != components[here + step]]
-            equal = signatures[a] == signatures[a + step]
-            apart = VALUES - equal.sum(1)
-            near = apart <= DISTANCE
-            a, equal, apart = a[near], equal[near], apart[near]
-            # a pair with several common keys counts under the first of them only
-            first = np.argmax(equal.astype(np.float32) @ covers == sizes, axis=1) == place[a]
-            found.append(np.stack([a[first], a[first] + step, apart[first]]))
-        if not found:
+            a = a[(signatures[a] != signatures[a + step]).sum(1) <= DISTANCE]
+            total += len(a)
+            first[a] = np.minimum(first[a], rank[a + step])
+            first[a + step] = np.minimum(first[a + step], rank[a])
+        rows = np.flatnonzero(first < n)
+        if not len(rows):
             return None
-        a, b, apart = np.concatenate(found, axis=1)
-        chosen = np.zeros(len(a), bool)
-        for own, other in ((a, b), (b, a)):
-            order = np.lexsort((ids[other], ids[own], apart, components[own], group[own]))
-            g, c = group[own][order], components[own][order]
-            starts = np.flatnonzero(np.r_[True, (g[1:] != g[:-1]) | (c[1:] != c[:-1])]) if len(g) else np.empty(0, int)
-            chosen[order[starts]] = True
-        more = not chosen.all()
-        a, b = ids[a[chosen]], ids[b[chosen]]
-        return pa.record_batch(
-            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.full(len(a), more))], names=["a", "b", "more"]
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)] + [_signatures(batch.column(4))]
-            held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
-            last = int(np.searchsorted(held[0], held[0][-1]))
-            if last:
-                if (out := pairs(*(x[:last] for x in held))) is not None:
-                    yield out
-                held = [x[last:] for x in held]
-        if held is not None and (out := pairs(*held)) is not None:
-            yield out
-
-    return run
+        rows = rows[np.lexsort((first[rows], components[rows], group[rows]))]
+        g, c = group[rows], components[rows]
+        rows = rows[np.r_[True, (g[1:] != g[:-1]) | (c[1:] != c[:-1])]]
+        a, b = ids[rows], ids[order[first[rows]]]
+        a, b = np.minimum(a, b), np.maximum(a, b)
+        more = total > np.unique(np.stack([group[rows], a, b]), axis=1).shape[1]
+        return pa.record_batch([pa.array(a), pa.array(b), pa.array(np.full(len(a), more))], names=["a", "b", "more"])
+
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)] + [_signatures(batch.column(3))]
+        held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
+        last = int(np.searchsorted(held[0], held[0][-1]))
+        if last:
+            if (out := pairs(*(x[:last] for x in held))) is not None:
+                yield out
+            held = [x[last:] for x in held]
+    if held is not None and (out := pairs(*held)) is not None:
+        yield out
 
 
 def linked_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -240,7 +232,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
         "shingle-classes",
     )
-    keys = classes.select("doc_id", "signature").mapInArrow(_keys, "key long, place int, doc_id long")
+    keys = classes.select("doc_id", "signature").mapInArrow(_keys, "key long, doc_id long")
     shared = written(
         spark, keys.withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1"), "shared-keys"
     )
@@ -280,10 +272,10 @@ def _candidates(shared: DataFrame, labels: DataFrame) -> DataFrame:
     members = shared.join(labels, "doc_id").withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)})
     return (
         _in_blocks(members.where("low <> high"), "key")
-        .select("group", "place", "doc_id", "component", "signature")
+        .select("group", "doc_id", "component", "signature")
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(_nearest(), "a long, b long, more boolean")
+        .mapInArrow(_joined_groups, "a long, b long, more boolean")
         .groupBy("a", "b")
         .agg(F.max("more").alias("more"))
     )
