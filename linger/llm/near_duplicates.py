@@ -246,7 +246,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
         labels = _merge(spark, labels, pairs)
         more = bool(pairs.where("more").limit(1).count())
     families = labels.select("doc_id", "component", F.count("*").over(Window.partitionBy("component")).alias("members"))
-    compared = _in_blocks(families.where("members > 1"), "component").select("group", "doc_id")
+    # The list of members grows with the corpus, so it is never broadcast, however small it looks.
+    compared = _in_blocks(families.where("members > 1"), "component").select("group", "doc_id").hint("merge")
     links = (
         compared.join(texts, "doc_id")
         .select("group", "doc_id", "text")
