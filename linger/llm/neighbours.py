@@ -33,6 +33,7 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class VantagePointTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        self.squares = (vectors**2).sum(1)
         self.root = self._grown(np.argsort(ids, kind="stable"))
 
     def _grown(self, rows: np.ndarray):
@@ -51,31 +52,47 @@ class VantagePointTree:
         """Distances and ids of each query's ``k`` nearest other vectors, nearest first; infinite where there are fewer."""
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), np.iinfo(np.int64).max)
-
-        def visit(node, active: np.ndarray) -> None:
-            if not len(active):
-                return
+        home = np.full(len(queries), -1)
+        squares = (queries**2).sum(1)
+
+        def compare(leaf: np.ndarray, active: np.ndarray) -> None:
+            # A matrix product rules out most pairs; the others get their exact distance.
+            both = squares[active][:, None] + self.squares[leaf]
+            too_far = both - 2 * queries[active] @ self.vectors[leaf].T > best[active, -1:] ** 2 + both * ROUNDING
+            possible = ~too_far & (ids[active][:, None] != self.ids[leaf])
+            rows, columns = np.nonzero(possible)
+            apart = np.full(possible.shape, np.inf)
+            apart[rows, columns] = np.sqrt(((self.vectors[leaf[columns]] - queries[active[rows]]) ** 2).sum(1))
+            better = possible.any(1)
+            active, apart = active[better], apart[better]
+            both = np.concatenate([best[active], apart], axis=1)
+            names = np.concatenate([found[active], np.broadcast_to(self.ids[leaf], apart.shape)], axis=1)
+            order = np.lexsort((names, both), axis=-1)[:, :k]
+            best[active], found[active] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+
+        def visit(node, active: np.ndarray, homing: bool) -> None:
+            """Lead every query to its own leaf, or past all others that may improve its result."""
             if isinstance(node, np.ndarray):
-                apart = distances(queries[active], self.vectors[node])
-                apart[ids[active][:, None] == self.ids[node]] = np.inf
-                better = (apart <= best[active, -1:]).any(1)
-                active, apart = active[better], apart[better]
-                both = np.concatenate([best[active], apart], axis=1)
-                names = np.concatenate([found[active], np.broadcast_to(self.ids[node], apart.shape)], axis=1)
-                order = np.lexsort((names, both), axis=-1)[:, :k]
-                best[active], found[active] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+                active = active[home[active] != node[0]]
+                if homing:
+                    home[active] = node[0]
+                if len(active):
+                    compare(node, active)
                 return
             vantage, sides = node
             apart = distances(vantage[None], queries[active])[0]
             bounds = [np.maximum(np.maximum(apart - far, near - apart), 0) for near, far, _ in sides]
-            first = (bounds[1] < bounds[0]).astype(int)
-            for turn in (0, 1):
-                for side, (_, _, child) in enumerate(sides):
-                    here = (first == side) != bool(turn)
+            for side, (_, _, child) in enumerate(sides):
+                if homing:
+                    open_ = (bounds[1] < bounds[0]) == bool(side)
+                else:
                     open_ = bounds[side] <= factor * best[active, -1] * (1 + ROUNDING) + ROUNDING
-                    visit(child, active[here & open_])
+                if open_.any():
+                    visit(child, active[open_], homing)
 
-        visit(self.root, np.arange(len(queries)))
+        if len(self.ids) and len(queries):
+            for homing in (True, False):
+                visit(self.root, np.arange(len(queries)), homing)
         return best, found
 
 
