@@ -49,7 +49,12 @@ REASONS = [
 UNREADABLE = REASONS[:-1]
 
 _NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\\(.*\\)|DOUBLE|FLOAT)$"
-_DIGITS = "^[0-9]+$"
+_DIGITS = "^[0-9]+\\z"
+
+
+def _number_text(lowered: Column, name: str) -> Column:
+    """The last number given to a field, as it stands in the text."""
+    return F.regexp_extract(lowered, f'(?s).*"{name}"\\s*:\\s*(-?[0-9][0-9.e+-]*)', 1)
 
 
 def normalize_payload(value: Column) -> Column:
@@ -76,29 +81,29 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     names = [name for name, _ in SIGHTING_FIELDS]
     numbers = {name: dtype.simpleString() for name, dtype in SIGHTING_FIELDS if name in SIGHTING_NUMBER_FIELDS}
 
-    # 1. parse the lower-cased text; a JSON text starting with "{" is an object
-    lowered = normalize_payload(raw)
+    # 1. parse the lower-cased text; a JSON text starting with "{" is an object.
+    #    The parser stops after the first value, so the text is read as the first
+    #    element of an array whose second one is a hash of it: finding the hash
+    #    there proves that the text is one value and nothing else.
+    staged = _stage(df, {"__low": normalize_payload(raw)})
+    lowered, mark = F.col("__low"), F.xxhash64("__low")
     staged = _stage(
-        df,
+        staged,
         {
-            "__doc": F.try_parse_json(lowered),
-            # almost every record opens and closes on a brace; the white-space
-            # trimming copy is made only for the others
+            "__doc": F.try_parse_json(F.concat(F.lit("["), lowered, F.lit(","), mark.cast("string"), F.lit("]"))),
+            # almost every record opens on a brace; the white-space trimming copy
+            # is made only for the others
             "__opens": F.when(lowered.startswith("{"), F.lit(True)).otherwise(
                 F.regexp_replace(lowered, "^\\s+", "").startswith("{")
             ),
-            # the parser stops after the first value: text after the closing
-            # brace makes the record more than one object
-            "__closes": F.when(lowered.endswith("}"), F.lit(True)).otherwise(
-                F.regexp_replace(lowered, "\\s+$", "").endswith("}")
-            ),
+            "__numbered": lowered.rlike(f'"(?:{"|".join(n for n in names if n not in numbers)})"\\s*:\\s*-?[0-9]'),
         },
     )
     # 2. all sighting fields in one cast of the document to a struct: number
     #    fields stay variants (their JSON type decides how they read), string
     #    fields become text (a number gives its text, an object its JSON text)
     fields_type = ", ".join(f"{n}: {'variant' if n in numbers else 'string'}" for n in names)
-    staged = _stage(staged, {"__f": F.try_variant_get(F.col("__doc"), "$", f"struct<{fields_type}>")})
+    staged = _stage(staged, {"__f": F.try_variant_get(F.col("__doc"), "$[0]", f"struct<{fields_type}>"), "__whole": F.try_variant_get(F.col("__doc"), "$[1]", "bigint").eqNullSafe(mark)})
     # 3. the JSON type of each number field, and its text
     typed = {f"__k_{n}": F.schema_of_variant(F.col(f"__f.{n}")) for n in numbers}
     typed.update({f"__s_{n}": F.try_variant_get(F.col(f"__f.{n}"), "$", "string") for n in numbers})
@@ -116,14 +121,17 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
                 .when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(F.col(f"__f.{n}"), "$", t))
             )
         else:
-            values[n] = F.col(f"__f.{n}")
+            # a number keeps its text, which its parsed value would not (1.50, 1e3)
+            kind = F.schema_of_variant(F.variant_get(F.col("__doc"), f"$[0].{n}", "variant"))
+            is_number = F.col("__numbered") & F.col(f"__f.{n}").isNotNull() & F.when(F.col("__numbered"), kind.rlike(_NUMERIC_TYPES))
+            values[n] = F.when(is_number, _number_text(F.col("__low"), n)).otherwise(F.col(f"__f.{n}"))
     staged = _stage(staged, {f"__x_{n}": values[n] for n in names})
 
     def container(n: str):
         # Only text that opens like an object or array can be one; the JSON
         # type is looked up for those few values alone.
         text = F.col(f"__x_{n}")
-        kind = F.schema_of_variant(F.variant_get(F.col("__doc"), f"$.{n}", "variant"))
+        kind = F.schema_of_variant(F.variant_get(F.col("__doc"), f"$[0].{n}", "variant"))
         return F.coalesce(
             (text.startswith("{") | text.startswith("[")) & (kind.startswith("OBJECT") | kind.startswith("ARRAY")),
             F.lit(False),
@@ -141,7 +149,7 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(raw == "", F.lit("empty"))
-        .when(F.col("__doc").isNull() | (F.col("__opens") & ~F.col("__closes")), F.lit("malformed"))
+        .when(~F.col("__whole"), F.lit("malformed"))
         .when(~F.col("__opens"), F.lit("not_object"))
         .when(any_of(number_bad), F.lit("bad_number"))
         .when(any_of(string_bad), F.lit("bad_string"))

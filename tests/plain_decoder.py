@@ -11,7 +11,11 @@ STRING_FIELDS = [
     "ap_mac", "client_mac", "bssid", "organization_id", "group_id",
     "asset_group_id", "province", "city", "district",
 ]
-_DIGITS = re.compile(r"^[0-9]+$")
+_DIGITS = re.compile("[0-9]+")
+
+
+class NumberText(str):
+    """A JSON number as it stands in the text."""
 
 
 class _Bad(Exception):
@@ -24,17 +28,15 @@ def _number(value, bits):
         return 0
     if isinstance(value, bool):
         raise _Bad("bad_number")
-    if isinstance(value, str):
-        if not _DIGITS.match(value):
-            raise _Bad("bad_number")
-        out = int(value)
-    elif isinstance(value, int):
-        out = value
-    elif isinstance(value, (float, Decimal)):
+    if isinstance(value, NumberText):
         try:
-            out = int(Decimal(str(value)))
+            out = int(Decimal(value))
         except (InvalidOperation, ValueError, OverflowError):
             raise _Bad("bad_number")
+    elif isinstance(value, str):
+        if not _DIGITS.fullmatch(value):
+            raise _Bad("bad_number")
+        out = int(value)
     else:
         raise _Bad("bad_number")
     if not -(2 ** (bits - 1)) <= out < 2 ** (bits - 1):
@@ -50,7 +52,7 @@ def decode(value):
         return "empty", None
     text = value.lower()
     try:
-        doc = json.loads(text, parse_float=Decimal, object_pairs_hook=dict)
+        doc = json.loads(text, parse_float=NumberText, parse_int=NumberText, object_pairs_hook=dict)
     except ValueError:
         return "malformed", None
     if not isinstance(doc, dict):
@@ -69,8 +71,6 @@ def decode(value):
             fields[name] = None
         elif isinstance(v, bool):
             fields[name] = "true" if v else "false"
-        elif isinstance(v, str):
-            fields[name] = v
         else:
             fields[name] = str(v)
     if fields["timestamp"] == 0:

@@ -49,6 +49,27 @@ def test_crafted_payloads_match_plain_python(spark):
             assert {k: getattr(g, k) for k in fields} == fields, v
 
 
+def test_text_must_be_one_object_and_numbers_keep_their_text(spark):
+    # Made up, with the expected reason or the expected device.
+    cases = {
+        '{"timestamp":7}{"timestamp":8}': "malformed",
+        '{"timestamp":7} junk }': "malformed",
+        '{"timestamp":7} }': "malformed",
+        '{"timestamp":7},{"timestamp":8}': "malformed",
+        "null x": "malformed",
+        "[1] x": "malformed",
+        '{"timestamp":"12\\n"}': "bad_number",
+        '{"timestamp":7,"client_mac":1.50}': ("1.50",),
+        '{"timestamp":7,"client_mac":1e3}': ("1e3",),
+        '{"timestamp":7,"Client_MAC": 22334455E612}': ("22334455e612",),
+        '{"timestamp":7,"client_mac":"1.50","city":2}': ("1.50",),
+        '{"client_mac":3,"timestamp":7,"client_mac":null}': (None,),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    got = {r.value: r.reason or (r.client_mac,) for r in decode_payload(df).collect()}
+    assert got == cases
+
+
 def test_escapes_decode_after_lower_casing(spark):
     df = spark.createDataFrame(
         [("t", 0, 0, None, '{"timestamp":7,"district":"\\u00D8st"}')],
@@ -72,7 +93,7 @@ def test_tables_match_plain_python(spark, data_root, scale):
 
 
 def test_quarantine_and_sightings_partition_the_log(spark, sf001):
-    decoded = records.decode_sightings(spark, sf001)
+    decoded = records.readable_sightings(spark, sf001)
     bad = records.quarantine_bad_records(spark, sf001)
     positions = records.read_log(spark, sf001).select("topic", "partition", "offset").distinct().count()
     no_ts = bad.where("reason = 'no_timestamp'").count()
@@ -81,7 +102,7 @@ def test_quarantine_and_sightings_partition_the_log(spark, sf001):
 
 def test_fail_mode_stops_at_an_unreadable_record(spark, sf001):
     with pytest.raises(Exception, match="unreadable record"):
-        records.decode_sightings(spark, sf001, on_error="fail").collect()
+        records.decode_sightings(spark, sf001).collect()
 
 
 def test_fail_mode_passes_a_clean_log(spark):
@@ -98,7 +119,7 @@ def test_one_row_per_position_when_copies_are_stored(spark, data_root):
     if not os.path.isdir(tables):
         pytest.skip("no odd tables")
     positions = records.read_log(spark, tables).select("topic", "partition", "offset").distinct().count()
-    good = records.decode_sightings(spark, tables)
+    good = records.readable_sightings(spark, tables)
     bad = records.quarantine_bad_records(spark, tables)
     for df in (good, bad):
         assert df.count() == df.select("topic", "partition", "offset").distinct().count()
