@@ -20,8 +20,8 @@ SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 # Percentile sketches: 10,000 gives a rank error of at most n / 10,000.
 PERCENTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2**14 buckets, a relative standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def utc_day(seconds):
@@ -63,14 +63,14 @@ def site_devices_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_devices_hourly_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct devices per site per hour from a mergeable sketch (HyperLogLog++).
+    """Distinct devices per site per hour from a mergeable sketch.
 
-    The sketch is a fixed-size partial aggregate, so no task ever holds a
-    site's device list; the rows are exact, only the count is estimated.
+    A sketch is a short list while a site has few devices and stops growing at
+    a fixed size; the rows are exact, only the count is estimated.
     """
     t = archive_trace(spark, tables_dir)
     return t.groupBy("asset_group_id", hour_start(F.col("max_ts")).alias("hour_start")).agg(
-        F.approx_count_distinct("client_mac", DISTINCT_RSD).cast("double").alias("devices_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "client_mac"), SKETCH_BITS)).cast("double").alias("devices_estimate")
     )
 
 
@@ -135,36 +135,49 @@ def dwell_by_organization_daily(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def site_occupancy_per_batch(
-    spark: SparkSession, tables_dir: str, batch_seconds: int = BATCH_SECONDS, ttl: int = TTL_SECONDS
-) -> DataFrame:
-    """Live headcount per site and batch: devices whose last-seen state is alive.
+def _alive_per_batch(trace: DataFrame, by: list[str], batch_seconds: int, ttl: int) -> DataFrame:
+    """``by…, batch_id, alive, written, new_keys`` for every batch that writes a key.
 
-    A key batch keeps its state alive for the next ``ttl // batch_seconds``
-    batches, so each key batch stands for that fixed number of (site, batch)
-    cells. Distinct devices per cell are then an ordinary two-step aggregate,
-    keyed by (site, batch, device), with no per-site window that would pull a
-    busy site into one task.
+    A key counts from the batch that brings its state to life until it lapses;
+    batches that renew it change nothing. These changes are summed per batch,
+    which leaves one row per group and batch for the running total.
     """
-    t = archive_trace(spark, tables_dir)
-    reach = int(ttl) // int(batch_seconds)
-    cells = t.select(
-        "asset_group_id", "client_mac", F.explode(F.sequence(F.col("batch_id"), F.col("batch_id") + F.lit(reach))).alias("cell")
+    lifetime = int(ttl) // int(batch_seconds) + 1
+    order = Window.partitionBy(*KEY).orderBy("batch_id")
+    batch, before, after = F.col("batch_id"), F.lag("batch_id").over(order), F.lead("batch_id").over(order)
+    marked = trace.select(
+        *by,
+        "batch_id",
+        "branch",
+        F.coalesce(batch - before >= lifetime, F.lit(True)).alias("begins"),
+        F.when(F.coalesce(after - batch >= lifetime, F.lit(True)), batch + lifetime).alias("lapses"),
     )
-    present = (
-        cells.distinct()
-        .groupBy("asset_group_id", "cell")
-        .agg(F.count(F.lit(1)).alias("present"))
+    counted = marked.groupBy(*by, "batch_id", "lapses").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if("begins").alias("begun"),
+        F.count_if(F.col("branch").isin(*NEW_VISIT_BRANCHES)).alias("new"),
     )
-    held = t.groupBy("asset_group_id", "batch_id").agg(
-        F.count_if(F.col("branch").isin(*NEW_VISIT_BRANCHES)).alias("new_devices")
+    none = F.lit(0).cast("long")
+    change = lambda at, by_, written, new: F.struct(
+        F.col(at).alias("batch_id"), by_.alias("change"), written.alias("written"), new.alias("new_keys")
     )
-    joined = held.join(
-        present,
-        held["asset_group_id"].eqNullSafe(present["asset_group_id"]) & (held["batch_id"] == present["cell"]),
-        "inner",
+    both = F.array(change("batch_id", F.col("begun"), F.col("keys"), F.col("new")), change("lapses", -F.col("keys"), none, none))
+    totals = (
+        counted.select(*by, F.inline(both))
+        .where("batch_id is not null")
+        .groupBy(*by, "batch_id")
+        .agg(*(F.sum(c).alias(c) for c in ("change", "written", "new_keys")))
     )
-    return joined.select(held["asset_group_id"], held["batch_id"], present["present"], held["new_devices"])
+    so_far = Window.partitionBy(*by).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return totals.withColumn("alive", F.sum("change").over(so_far)).where("written > 0")
+
+
+def site_occupancy_per_batch(
+    spark: SparkSession, tables_dir: str, batch_seconds: int = BATCH_SECONDS, ttl: int = TTL_SECONDS
+) -> DataFrame:
+    """Live headcount per site and batch: devices whose last-seen state is alive, and those that start a visit."""
+    alive = _alive_per_batch(archive_trace(spark, tables_dir), ["asset_group_id"], batch_seconds, ttl)
+    return alive.select("asset_group_id", "batch_id", F.col("alive").alias("present"), F.col("new_keys").alias("new_devices"))
 
 
 def visit_length_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,15 +206,9 @@ def state_size_per_batch(
     ``written`` the keys this batch writes. The state table a run rewrites
     holds about ``live_entries`` rows, so this sizes it.
     """
-    t = archive_trace(spark, tables_dir)
-    reach = int(ttl) // int(batch_seconds)
-    cells = t.select(*KEY, F.explode(F.sequence(F.col("batch_id"), F.col("batch_id") + F.lit(reach))).alias("cell"))
-    live = cells.distinct().groupBy("cell").agg(F.count(F.lit(1)).alias("live_entries"))
-    written = t.groupBy("batch_id").agg(
-        F.max("batch_time").alias("batch_time"), F.count(F.lit(1)).alias("written")
-    )
-    j = written.join(live, written["batch_id"] == live["cell"])
-    return j.select("batch_id", "batch_time", "live_entries", "written")
+    alive = _alive_per_batch(archive_trace(spark, tables_dir), [], batch_seconds, ttl)
+    batch_time = ((F.col("batch_id") + 1) * F.lit(int(batch_seconds))).cast("long").alias("batch_time")
+    return alive.select("batch_id", batch_time, F.col("alive").alias("live_entries"), "written")
 
 
 def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
