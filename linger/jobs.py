@@ -18,7 +18,7 @@ JOBS: dict[str, Job] = {
     "batch_load_profile": records.batch_load_profile,
     "landing_duplicates": records.landing_duplicates,
     "normalize_payload": records.normalize_payloads,
-    "decode_sightings": records.decode_sightings,
+    "decode_sightings": records.readable_sightings,
     "quarantine_bad_records": records.quarantine_bad_records,
     "decode_error_summary": records.decode_error_summary,
     "arrival_lag_quantiles_approx": records.arrival_lag_quantiles_approx,

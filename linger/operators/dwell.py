@@ -71,12 +71,15 @@ def dwell_window(
     rows = extents.withColumn(_SEED, F.lit(False)).withColumn(
         _WRITTEN, F.col("batch_time").cast("long") * F.lit(1_000_000)
     )
+    if seed is None or "written_in" not in seed.columns:
+        rows = rows.withColumn("written_in", F.lit(None).cast("long"))
     if seed is not None:
         seeded = seed.select(
             *key,
             F.lit(True).alias(_SEED),
             F.col("last_ts").cast("long").alias("max_ts"),
             F.col("written_us").cast("long").alias(_WRITTEN),
+            *(["written_in"] if "written_in" in seed.columns else []),
         )
         rows = rows.unionByName(seeded, allowMissingColumns=True)
 
@@ -134,7 +137,7 @@ def dwell_trace(
     one row per key batch and a key's rows are bounded by its batch count.
     """
     window = dwell_window(extents, seed, key=key, gap=gap, ttl=ttl)
-    return window.where(~F.col("is_seed")).drop("is_seed", "written_us", "is_last")
+    return window.where(~F.col("is_seed")).drop("is_seed", "written_us", "written_in", "is_last")
 
 
 def with_visits(trace: DataFrame, key=KEY) -> DataFrame:

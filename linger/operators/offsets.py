@@ -98,6 +98,16 @@ def start_offsets(parts: DataFrame, ledger: DataFrame, committed: DataFrame) ->
     return j.select("group_id", *PART, start.alias("start_offset"), source.alias("source"), "complete")
 
 
+def stored_starts(starts: DataFrame, folder: str) -> DataFrame:
+    """``starts`` written to ``folder`` and read back.
+
+    With its size known, one row for each partition, the planner can join it to
+    the log without moving payloads.
+    """
+    starts.write.parquet(folder)
+    return starts.sparkSession.read.schema(starts.schema).parquet(folder)
+
+
 def records_from(records: DataFrame, starts: DataFrame, group: str) -> DataFrame:
     """The records a group reads on restart: offsets at or after its start offsets."""
     g = starts.where(F.col("group_id") == group).select(*PART, "start_offset")

@@ -28,8 +28,9 @@ def snapshot_entries(snapshot: DataFrame) -> DataFrame:
 
 
 def as_seed(state: DataFrame) -> DataFrame:
-    """State rows in the form the dwell rule reads: ``key…, last_ts, written_us``."""
-    return state.select(*KEY, "last_ts", F.unix_micros("written_at").alias("written_us"))
+    """State rows in the form the dwell rule reads: ``key…, last_ts, written_us``, and the batch that wrote them."""
+    batch = F.col("batch_id") if "batch_id" in state.columns else F.lit(None)
+    return state.select(*KEY, "last_ts", F.unix_micros("written_at").alias("written_us"), batch.cast("long").alias("written_in"))
 
 
 def alive_at(written_at: Column, at_seconds: Column, ttl: int = TTL_SECONDS) -> Column:
@@ -85,15 +86,16 @@ def state_from_window(window: DataFrame, horizon: Column, ttl: int = TTL_SECONDS
     """New state from :func:`linger.operators.dwell.dwell_window`: each key's last row.
 
     Equal to :func:`upsert_state` over the same input and seed, without a second
-    exchange: the window already holds every key's rows in order.
+    exchange: the window already holds every key's rows in order. A run without
+    records has no horizon and leaves the state as it was.
     """
     last = window.where(F.col("is_last")).select(
         *KEY,
         F.col("max_ts").alias("last_ts"),
         F.timestamp_micros(F.col("written_us")).alias("written_at"),
-        F.when(~F.col("is_seed"), F.col("batch_id")).alias("batch_id"),
+        F.when(F.col("is_seed"), F.col("written_in")).otherwise(F.col("batch_id")).alias("batch_id"),
     )
-    return last.where(alive_at(F.col("written_at"), horizon, ttl))
+    return last.where(horizon.isNull() | alive_at(F.col("written_at"), horizon, ttl))
 
 
 def expiry_events(extents: DataFrame, ttl: int = TTL_SECONDS) -> DataFrame:

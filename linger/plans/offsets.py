@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from linger.operators.offsets import (
     PART,
     completeness,
-    consumed_ends,
     log_partitions,
-    merge_ledger,
     records_from,
     start_offsets,
+    stored_starts,
 )
+from linger.plans.runs import decoded_records, dwell_run, write_run
+from linger.session import run_folder
 from linger.settings import DEFAULT_GROUP
-from linger.sources.log import POSITION
+from linger.sources.log import POSITION, once_per_position
 from linger.sources.tables import read_committed, read_ledger, read_log
 
 REPLAY_GROUP = "dwell-replay"
 
 
 def offset_ledger(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    """A group's ledger after consuming the whole log, merged into its old ledger."""
-    log = read_log(spark, tables_dir).select(*POSITION)
-    return merge_ledger(consumed_ends(log), read_ledger(spark, tables_dir), group)
+    """A group's ledger after consuming the whole log, merged into its old ledger.
+
+    The run writes results and state first, then the ledger and its second copy.
+    """
+    decoded = decoded_records(read_log(spark, tables_dir))
+    out = dwell_run(decoded, old_ledger=read_ledger(spark, tables_dir), group=group)
+    return spark.read.parquet(write_run(out, run_folder(spark, "offset_ledger"), decoded)["ledger"])
 
 
 def restart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,8 +44,9 @@ def resume_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _restart_records(spark: SparkSession, tables_dir: str, group: str, complete: bool) -> DataFrame:
     plan = restart_plan(spark, tables_dir).where(F.col("complete") == F.lit(complete))
-    log = read_log(spark, tables_dir)
-    return records_from(log, plan, group).select(*POSITION, "arrival", "value").distinct()
+    starts = stored_starts(plan.where(F.col("group_id") == group), run_folder(spark, "start_offsets"))
+    records = records_from(read_log(spark, tables_dir), starts, group).select(*POSITION, "arrival", "value")
+    return once_per_position(records, run_folder(spark, "repeated_positions"))
 
 
 def resume_from_offsets(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:

@@ -36,20 +36,18 @@ from linger.operators.offsets import (
     merge_ledger,
     records_from,
     start_offsets,
+    stored_starts,
 )
 from linger.operators.state import alive_at, as_seed, snapshot_entries, state_from_window, upsert_state
 from linger.session import run_folder
 from linger.settings import DEFAULT_GROUP, KEY, DwellSettings
-from linger.sources.log import POSITION, spread_for_decoding
-from linger.sources.tables import read_committed, read_ledger, read_snapshot
-from linger.sources.tables import read_log as read_stored_log
+from linger.sources.log import POSITION
+from linger.sources.tables import read_committed, read_ledger, read_log, read_snapshot
 
 DEFAULTS = DwellSettings()
 
-
-def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored log, spread over the cores when it arrives in few splits."""
-    return spread_for_decoding(read_stored_log(spark, tables_dir))
+# An hour of 120 s batches.
+BATCHES_PER_FOLDER = 30
 
 
 def decoded_records(
@@ -148,7 +146,11 @@ def write_run(out: RunOutput, folder: str, decoded: DataFrame | None = None) ->
         decoded.persist(StorageLevel.MEMORY_AND_DISK)
     out.window.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out.results.write.mode("overwrite").parquet(paths["results"])
+        # Neighbouring batches share a folder and each is a run of rows in it, so one can be
+        # read alone without a folder of tiny files for every batch.
+        grouped = out.results.withColumn("batch_group", floor_div(F.col("batch_id"), BATCHES_PER_FOLDER))
+        grouped = grouped.repartitionByRange("batch_id", *KEY).sortWithinPartitions("batch_id")
+        grouped.write.mode("overwrite").partitionBy("batch_group").parquet(paths["results"])
         out.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
         out.state.write.mode("overwrite").parquet(paths["state"])
         ledger = out.ledger
@@ -163,7 +165,7 @@ def write_run(out: RunOutput, folder: str, decoded: DataFrame | None = None) ->
 
 def _written_results(spark: SparkSession, out: RunOutput, decoded: DataFrame, name: str) -> DataFrame:
     paths = write_run(out, run_folder(spark, name), decoded)
-    return spark.read.parquet(paths["results"])
+    return spark.read.schema(out.results.schema).parquet(paths["results"]).select(*out.results.columns)
 
 
 def log_batch_plan(spark: SparkSession, tables_dir: str, settings: DwellSettings = DEFAULTS) -> RunOutput:
@@ -197,7 +199,7 @@ def resumed_records(
     log = read_log(spark, tables_dir)
     parts = log_partitions(log.select(*POSITION))
     starts = start_offsets(parts, read_ledger(spark, tables_dir), read_committed(spark, tables_dir))
-    starts = starts.where(F.col("group_id") == group)
+    starts = stored_starts(starts.where(F.col("group_id") == group), run_folder(spark, "start_offsets"))
     records = records_from(log, starts, group)
     return (records if keep_start else records.drop("start_offset")), starts
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -53,8 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and every
-    table a job writes goes below it. Only when it is unset, which happens in a
-    local session, does this pick one local folder for the life of the process.
+    table a job writes goes below it. Where it is unset, a local session gets one
+    local folder for the life of the process; a cluster gets an error, as its
+    executors do not see each other's folders.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -64,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_ROOT:
         _LOCAL_ROOT[app] = tempfile.mkdtemp(prefix="linger-")

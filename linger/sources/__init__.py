@@ -8,7 +8,7 @@ from linger.sources.tables import (
     read_snapshot,
     read_table,
 )
-from linger.sources.log import distinct_records, log_stream, sighting_source
+from linger.sources.log import deliver_records, distinct_records, log_stream
 
 __all__ = [
     "read_archive",
@@ -19,5 +19,5 @@ __all__ = [
     "read_table",
     "distinct_records",
     "log_stream",
-    "sighting_source",
+    "deliver_records",
 ]

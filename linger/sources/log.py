@@ -7,10 +7,13 @@ record, which gets a new offset and is a separate record.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linger.schemas import LOG_SCHEMA
+from linger.settings import DwellSettings
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -47,23 +50,6 @@ def once_per_position(log: DataFrame, folder: str) -> DataFrame:
     return single.unionByName(copies)
 
 
-def spread_for_decoding(log: DataFrame) -> DataFrame:
-    """Spread a raw log that arrives in fewer splits than the session has cores.
-
-    Decoding a payload costs far more than reading it. A log read as only a
-    few splits (a small file with few row groups, a micro-batch from a few
-    topic partitions) is dealt round-robin over all cores first. That moves at
-    most those few splits' bytes, so the exchange is bounded by cores times the
-    split size; a log that already has enough splits is used as read. Call it on
-    a plain scan: counting the partitions of a plan that holds an exchange would
-    start executing it.
-    """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores)
-
-
 def log_stream(
     spark: SparkSession,
     path: str,
@@ -82,7 +68,7 @@ def log_stream(
         reader = spark.readStream.format("kafka")
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
-        raw = reader.option("enable.auto.commit", "false").load()
+        raw = reader.load()
         return raw.selectExpr(
             "topic",
             "CAST(partition AS INT) AS partition",
@@ -98,11 +84,30 @@ def log_stream(
     return reader.load(path)
 
 
-def sighting_source(stream: DataFrame, copy_window: str = "1 hour") -> DataFrame:
-    """Deliver each stored record once, as the stream presents it.
+def kafka_start(starts: DataFrame, settings: DwellSettings = DwellSettings()) -> dict[str, str]:
+    """Options that start a live stream where a group stopped, at no more than the job's intake cap.
+
+    ``starts`` has one row for each partition of the log, as
+    :func:`linger.operators.offsets.start_offsets` gives for one group. A
+    partition without stored progress starts at its end. The options only count
+    for a query without a checkpoint; a restarted one goes on from its own.
+    """
+    rows = starts.select("topic", "partition", "start_offset", "source").collect()
+    offsets: dict[str, dict[str, int]] = {}
+    for r in sorted(rows):
+        offsets.setdefault(r.topic, {})[str(r.partition)] = -1 if r.source == "latest" else r.start_offset
+    return {"startingOffsets": json.dumps(offsets), "maxOffsetsPerTrigger": str(settings.cap_per_batch * max(1, len(rows)))}
+
+
+def deliver_records(records: DataFrame, epoch: int, folder: str) -> None:
+    """Store what a micro-batch brings for the first time, by partition and offset, as ``epoch=N`` below ``folder``.
 
-    Copies of one position are identical, arrival included, so dropping
-    repeats within an arrival watermark keeps the deduplication state bounded
-    by ``copy_window`` instead of by the whole history of the topic.
+    Earlier micro-batches are asked for positions, not payloads, so a record may
+    come any time after another, and copies are dropped however far apart they
+    are. A repeated micro-batch replaces its own folder.
     """
-    return stream.withWatermark("arrival", copy_window).dropDuplicatesWithinWatermark(POSITION)
+    if epoch:
+        earlier = records.sparkSession.read.schema(LOG_SCHEMA).parquet(*(f"{folder}/epoch={n}" for n in range(epoch)))
+        records = records.join(earlier.select(*POSITION), POSITION, "left_anti").select(*records.columns)
+    ordered = records.repartitionByRange(*POSITION).dropDuplicates(POSITION).sortWithinPartitions(*POSITION)
+    ordered.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")

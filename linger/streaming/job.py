@@ -34,13 +34,11 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from linger.functions.payload import fail_on_unreadable
 from linger.plans.runs import decoded_records, dwell_run, publish
 from linger.schemas import LEDGER_SCHEMA, STATE_SCHEMA
 from linger.settings import DEFAULT_GROUP, DwellSettings
-from linger.sources.log import spread_for_decoding
 
 
 _TICK = "__trigger_time"
@@ -89,21 +87,12 @@ class DwellStream:
         kind = "version" if table in ("state", "ledger", "ledger_copy") else "epoch"
         return f"{self.folder}/{table}/{kind}={epoch}"
 
-    def _version(self, table: str, epoch: int, schema) -> DataFrame | None:
-        if epoch < 0:
-            return None
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table, epoch))
-        except AnalysisException:
-            return None
-
     def previous_state(self, epoch: int) -> DataFrame | None:
-        state = self._version("state", epoch - 1, STATE_SCHEMA)
-        return self.initial_state if state is None else state
+        """What the micro-batch before left. If that is missing, reading fails: going on without it would lose visits."""
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path("state", epoch - 1)) if epoch else self.initial_state
 
     def previous_ledger(self, epoch: int) -> DataFrame | None:
-        ledger = self._version("ledger", epoch - 1, LEDGER_SCHEMA)
-        return self.initial_ledger if ledger is None else ledger
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path("ledger", epoch - 1)) if epoch else self.initial_ledger
 
     def _phase(self, phase: str, epoch: int):
         if self.on_phase is not None:
@@ -114,7 +103,7 @@ class DwellStream:
         batch = None
         if self.batch_by == "trigger":
             batch = (F.lit(epoch).cast("long"), F.unix_seconds(F.col(_TICK)))
-        decoded = decoded_records(spread_for_decoding(records), self.settings, batch=batch)
+        decoded = decoded_records(records, self.settings, batch=batch)
         if self.settings.on_error == "fail":
             # the first action on the micro-batch fails it before anything is written
             decoded = fail_on_unreadable(decoded)
@@ -188,11 +177,6 @@ def _overwrite_messages(results: DataFrame, topic: str, path: str) -> None:
     ).write.mode("overwrite").parquet(path)
 
 
-def run_until_idle(query, timeout_seconds: float) -> None:
-    """Wait for an ``availableNow`` query to finish, failing if it does not in time."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_seconds} s")
-    if query.exception() is not None:
-        raise query.exception()
+def run_until_idle(query) -> None:
+    """Wait until an ``availableNow`` query has read everything; its failure is raised."""
+    query.awaitTermination()

@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linger.session import run_folder
-from linger.sources.log import log_stream, sighting_source
+from linger.sources.log import deliver_records, log_stream
 from linger.sources.tables import read_ledger, table_path
 from linger.streaming.job import DwellStream, run_until_idle
 
-STREAM_TIMEOUT_SECONDS = 600
-
 
 def stored_log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored log as a file stream (the folder's log files, oldest first)."""
@@ -29,21 +27,20 @@ def stream_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the log as a stream delivers it: once per position, text unchanged."""
     folder = run_folder(spark, "sighting_source")
     query = (
-        sighting_source(stored_log_stream(spark, tables_dir))
-        .writeStream.format("parquet")
-        .option("path", f"{folder}/records")
+        stored_log_stream(spark, tables_dir)
+        .writeStream.foreachBatch(lambda records, epoch: deliver_records(records, epoch, f"{folder}/records"))
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    run_until_idle(query, STREAM_TIMEOUT_SECONDS)
-    return spark.read.parquet(f"{folder}/records")
+    run_until_idle(query)
+    return spark.read.parquet(f"{folder}/records").drop("epoch")
 
 
 def run_dwell_stream(spark: SparkSession, stream: DataFrame, tables_dir: str, name: str = "dwell_stream") -> DwellStream:
     """Run the continuous job over ``stream`` until it has consumed everything available."""
     job = DwellStream(spark, run_folder(spark, name), initial_ledger=read_ledger(spark, tables_dir))
-    run_until_idle(job.start(stream, trigger={"availableNow": True}), STREAM_TIMEOUT_SECONDS)
+    run_until_idle(job.start(stream, trigger={"availableNow": True}))
     return job
 
 

@@ -87,7 +87,7 @@ def test_visit_quantiles_are_within_rank_tolerance(spark, sf001):
 
 def test_arrival_lag_quantiles_are_within_rank_tolerance(spark, sf001):
     per_part = defaultdict(list)
-    for r in records.decode_sightings(spark, sf001).collect():
+    for r in records.readable_sightings(spark, sf001).collect():
         if r.timestamp != 0:
             per_part[(r.topic, r.partition)].append(seconds(r.arrival) - r.timestamp)
     for r in records.arrival_lag_quantiles_approx(spark, sf001).collect():
