@@ -42,11 +42,6 @@ def merge_ledger(consumed: DataFrame, old_ledger: DataFrame, group: str) -> Data
     )
 
 
-def group_topics(ledger: DataFrame, committed: DataFrame) -> DataFrame:
-    """Every group named by either copy, with the topics it consumes."""
-    return ledger.select("group_id", "topic").union(committed.select("group_id", "topic")).distinct()
-
-
 def completeness(parts: DataFrame, ledger: DataFrame, committed: DataFrame) -> DataFrame:
     """Per group: log partitions covered by its ledger and by its second copy.
 
@@ -81,7 +76,8 @@ def start_offsets(parts: DataFrame, ledger: DataFrame, committed: DataFrame) ->
     ``latest`` (the log's end). Offsets are not clamped to the log's start.
     """
     done = completeness(parts, ledger, committed).select("group_id", "complete")
-    cells = group_topics(ledger, committed).join(parts, "topic").join(done, "group_id")
+    every_partition = parts.select(F.collect_list(F.struct(*PART, "log_end"))).scalar()
+    cells = done.select("*", F.inline(every_partition))
     led = ledger.select("group_id", *PART, "next_offset")
     copy = committed.select("group_id", *PART, "committed_offset")
     j = cells.join(led, ["group_id", *PART], "left").join(copy, ["group_id", *PART], "left")
