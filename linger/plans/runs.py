@@ -163,7 +163,7 @@ def write_run(out: RunOutput, folder: str, decoded: DataFrame | None = None) ->
     return paths
 
 
-def _written_results(spark: SparkSession, out: RunOutput, decoded: DataFrame, name: str) -> DataFrame:
+def _written_results(spark: SparkSession, out: RunOutput, decoded: DataFrame | None, name: str) -> DataFrame:
     paths = write_run(out, run_folder(spark, name), decoded)
     return spark.read.schema(out.results.schema).parquet(paths["results"]).select(*out.results.columns)
 
@@ -251,10 +251,13 @@ def dwell_strict_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     holds a record it cannot read; that batch and later ones publish nothing.
     """
     settings = DwellSettings(on_error="fail")
-    decoded = decoded_records(read_log(spark, tables_dir), settings)
-    stop = decoded.where(F.col("reason").isin(*UNREADABLE)).select(F.min("batch_id")).scalar()
-    out = dwell_run(decoded, settings=settings)
-    return out.results.where(stop.isNull() | (F.col("batch_id") < stop))
+    decoded = decoded_records(read_log(spark, tables_dir), settings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stop = decoded.where(F.col("reason").isin(*UNREADABLE)).agg(F.min("batch_id")).first()[0]
+        read = decoded if stop is None else decoded.where(F.col("batch_id") < stop)
+        return _written_results(spark, dwell_run(read, settings=settings), None, "dwell_strict_run")
+    finally:
+        decoded.unpersist()
 
 
 def dwell_legacy_key(spark: SparkSession, tables_dir: str) -> DataFrame:
