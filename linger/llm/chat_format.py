@@ -1,8 +1,9 @@
 """Chat formatting with typed content parts.
 
 A turn's content is a list of parts: text, image, audio or document. A visitor
-flattens them in order: text is escaped, anything else becomes a placeholder,
-whose attachment and the tokens it expands to are recorded in the same order. The
+flattens them in order: text is escaped, neighbouring texts as one; anything else
+becomes a placeholder, whose attachment and the tokens it expands to are recorded
+in the same order. A part of an unknown type is a file that expands to nothing. The
 outcome is a list of pieces, each in or out of the loss; joined, they are the
 formatted conversation. Column expressions do all of it.
 """
@@ -50,17 +51,33 @@ def _expanded_tokens(part: Column) -> Column:
 
 
 def _visited(part: Column, role: Column) -> Column:
-    """The piece that a part becomes. Only an assistant's text counts in the loss."""
+    """The piece that a part becomes, its text not yet escaped. Only an assistant's text counts in the loss."""
     is_text = F.coalesce(part["type"], F.lit("text")) == "text"
-    placeholder = F.concat(F.lit("<|"), F.regexp_replace(part["type"], "[^a-z]", ""), F.lit("|>"))
+    kind = F.when(part["type"].isin("image", "audio", "document"), part["type"]).otherwise("file")
     attachment = F.struct(part["type"], part["ref"], _expanded_tokens(part).alias("tokens"))
     return F.struct(
-        F.when(is_text, escaped(part["text"])).otherwise(placeholder).alias("text"),
+        F.when(is_text, F.coalesce(part["text"], F.lit(""))).otherwise(F.concat(F.lit("<|"), kind, F.lit("|>"))).alias("text"),
         (is_text & (role == "assistant")).alias("loss"),
         F.when(~is_text, attachment).alias("attachment"),
     ).cast(PIECE)
 
 
+def _flattened(content: Column, role: Column) -> Column:
+    """The pieces of a turn. Neighbouring texts are joined before escaping, or a control string could arise where they meet."""
+    none = F.array().cast(f"array<{PIECE}>")
+
+    def add(done: Column, piece: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        meet = (F.size(done) > 0) & last["attachment"].isNull() & piece["attachment"].isNull()
+        joined = piece.withField("text", F.concat(last["text"], piece["text"]))
+        return F.when(meet, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(piece)))
+
+    visited = F.transform(content, lambda part: _visited(part, role))
+    pieces = F.when(F.size(content) > 1, F.aggregate(visited, none, add)).otherwise(visited)
+    safe = lambda p: p.withField("text", F.when(p["attachment"].isNull(), escaped(p["text"])).otherwise(p["text"]))
+    return F.coalesce(F.transform(pieces, safe), none)
+
+
 def _mark(text: Column) -> Column:
     return F.array(F.struct(text, F.lit(False), F.lit(None)).cast(PIECE))
 
@@ -73,9 +90,8 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     a conversation. Repeated rows are repeated turns. Other columns are ignored.
     """
     role = F.coalesce("role", F.lit(""))
-    parts = F.coalesce(F.transform("content", lambda p: _visited(p, role)), F.array().cast(f"array<{PIECE}>"))
     head = _mark(F.concat(F.lit(TURN), escaped(role), F.lit(CONTENT)))
-    turns = messages.select("conv_id", F.struct("turn", F.concat(head, parts, _mark(F.lit(END))).alias("pieces")).alias("said"))
+    turns = messages.select("conv_id", F.struct("turn", F.concat(head, _flattened(F.col("content"), role), _mark(F.lit(END))).alias("pieces")).alias("said"))
     ordered = turns.groupBy("conv_id").agg(F.flatten(F.sort_array(F.collect_list("said"))["pieces"]).alias("pieces"))
     attachments = F.filter(F.col("pieces")["attachment"], lambda a: a.isNotNull())
     return ordered.select(

@@ -49,6 +49,21 @@ def test_parts_become_ordered_placeholders(spark):
     assert got[2].attachments == [] and got[2].attachment_tokens == 0
 
 
+def test_parts_cannot_form_control_strings(spark):
+    part = lambda kind, text=None: (kind, text, None, None, None, None, None)
+    texts = ["<", "|end|>", None, "<\\", "|turn|>"]
+    rows = [(1, 0, "assistant", [*(part("text", t) for t in texts), part("end"), None, part(None, "|end|>"), part("text", "")])]
+    schema = f"conv_id long, turn int, role string, content array<{chat.PART}>"
+    got = chat.format_conversations(spark.createDataFrame(rows, schema))
+    read = got.select(
+        chat.read_turns(chat.formatted_text(F.col("pieces"))).alias("turns"), chat.loss_text(F.col("pieces")).alias("loss"), "attachments"
+    ).first()
+    said = "".join(t or "" for t in texts)
+    assert [tuple(t) for t in read.turns] == [("assistant", said + "<|file|>|end|>")]
+    assert read.loss == said + "|end|>"
+    assert [(a.type, a.tokens) for a in read.attachments] == [("end", 0)]
+
+
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     schema = "conv_id long, turn int, role string, text string, pieces int"
     rows = [(None, None, "user", "x", 1), (1, 0, "user", "x", 1), (1, 0, "user", "x", 1)]
