@@ -5,8 +5,8 @@ shingles reaches a threshold. A signature keeps the low 16 bits of 40 MinHash
 values. Signatures are cut into chunks so that two of them that differ in at
 most ``DISTANCE`` values differ in at most one value of some chunk; a key for
 each chunk and each place that may differ therefore brings every such pair
-together. Linked pairs at the threshold differ in more values about three
-times in 100,000.
+together. Pairs exactly at a similarity of 0.85 differ in more values about three
+times in 100,000, those at 0.8 once in 1,000.
 
 Pairs are not enumerated. First, every signature joins one within the distance, and
 the groups so formed join each other, until no two groups hold signatures within
@@ -208,7 +208,7 @@ def _in_blocks(members: DataFrame, key: str) -> DataFrame:
     )
 
 
-def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs(doc_id, text, ...)``.
 
     Documents are linked when 100 * |A and B| >= ``percent`` * |A or B|;
@@ -299,4 +299,4 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every stored document, and whether the document is the one to keep."""
-    return near_duplicate_groups(spark, read_table(spark, tables_dir, "documents"))
+    return near_duplicate_groups(spark, read_table(spark, tables_dir, "documents"), percent=85)

@@ -13,7 +13,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows, percent=85):
+def brute_force(rows, percent=80):
     sets = {d: shingles(t) for d, t in rows}
     root = {d: d for d in sets}
 
@@ -56,7 +56,7 @@ def test_groups_equal_brute_force(spark):
     rows = made_up_documents()
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert result(nd.near_duplicate_groups(spark, docs)) == brute_force(rows)
+    assert result(nd.near_duplicate_groups(spark, docs, percent=85)) == brute_force(rows, 85)
 
 
 def test_small_blocks_and_many_rounds_change_nothing(spark, monkeypatch):
