@@ -1,8 +1,9 @@
-"""Run one named job over a folder of tables.
+"""Run one job over a folder of tables.
 
     python -m linger JOB TABLES_DIR [--out PATH] [--format parquet|json|csv] [--show N]
 
-Without ``--out`` the first rows are printed. The session is the one
+``JOB`` is the dotted name of a function of ``(spark, tables_dir)``, such as
+``linger.plans.runs.dwell_log_batch``. Without ``--out`` the first rows are printed. The session is the one
 ``spark-submit`` provides, or a local one when run directly.
 """
 
@@ -10,16 +11,16 @@ from __future__ import annotations
 
 import argparse
 import sys
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from linger.jobs import JOBS
 from linger.session import configure, local_session
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m linger", description="Run a named dwell job.")
-    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of: " + ", ".join(sorted(JOBS)))
+    parser = argparse.ArgumentParser(prog="python -m linger", description="Run one job over a folder of tables.")
+    parser.add_argument("job", type=resolve_name, metavar="JOB", help="a function, such as linger.plans.runs.dwell_log_batch")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
@@ -28,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
 
     active = SparkSession.getActiveSession()
     spark = configure(active) if active is not None else local_session()
-    df = JOBS[args.job](spark, args.tables_dir)
+    df = args.job(spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").format(args.format).save(args.out)
     else:

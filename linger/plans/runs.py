@@ -40,19 +40,17 @@ from linger.operators.offsets import (
 )
 from linger.operators.state import alive_at, as_seed, snapshot_entries, state_from_window, upsert_state
 from linger.session import run_folder
-from linger.settings import DEFAULT_GROUP, KEY, DwellSettings
+from linger.settings import DEFAULT_GROUP, KEY, QUARANTINE, DwellSettings
 from linger.sources.log import POSITION
 from linger.sources.tables import read_committed, read_ledger, read_log, read_snapshot
 
-DEFAULTS = DwellSettings()
-
 # An hour of 120 s batches.
 BATCHES_PER_FOLDER = 30
 
 
 def decoded_records(
     log: DataFrame,
-    settings: DwellSettings = DEFAULTS,
+    settings: DwellSettings = QUARANTINE,
     keep: tuple[str, ...] = (),
     batch: tuple | None = None,
 ) -> DataFrame:
@@ -78,7 +76,7 @@ def decoded_records(
     )
 
 
-def usable(decoded: DataFrame, settings: DwellSettings = DEFAULTS) -> DataFrame:
+def usable(decoded: DataFrame, settings: DwellSettings = QUARANTINE) -> DataFrame:
     """The sightings a run uses under its error mode."""
     if settings.on_error == "quarantine":
         return decoded.where(F.col("reason").isNull())
@@ -108,7 +106,7 @@ class RunOutput:
 def dwell_run(
     decoded: DataFrame,
     *,
-    settings: DwellSettings = DEFAULTS,
+    settings: DwellSettings = QUARANTINE,
     previous_state: DataFrame | None = None,
     old_ledger: DataFrame | None = None,
     group: str = DEFAULT_GROUP,
@@ -168,7 +166,7 @@ def _written_results(spark: SparkSession, out: RunOutput, decoded: DataFrame | N
     return spark.read.schema(out.results.schema).parquet(paths["results"]).select(*out.results.columns)
 
 
-def log_batch_plan(spark: SparkSession, tables_dir: str, settings: DwellSettings = DEFAULTS) -> RunOutput:
+def log_batch_plan(spark: SparkSession, tables_dir: str, settings: DwellSettings = QUARANTINE) -> RunOutput:
     decoded = decoded_records(read_log(spark, tables_dir), settings)
     return dwell_run(decoded, settings=settings, old_ledger=read_ledger(spark, tables_dir))
 
@@ -222,7 +220,7 @@ def dwell_resume_run(spark: SparkSession, tables_dir: str, group: str = DEFAULT_
 
 
 def dwell_backlog_catchup(
-    spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP, settings: DwellSettings = DEFAULTS
+    spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP, settings: DwellSettings = QUARANTINE
 ) -> DataFrame:
     """Catch up on a group's backlog in batches of at most a cap of offsets per partition.
 
@@ -321,9 +319,9 @@ def seed_state_from_snapshot(spark: SparkSession, tables_dir: str, ttl: int | No
     The start is the log's first ``batch_time``; an entry is alive when it was
     written at most ``ttl`` seconds before it.
     """
-    ttl = DEFAULTS.ttl_seconds if ttl is None else ttl
+    ttl = QUARANTINE.ttl_seconds if ttl is None else ttl
     log = read_log(spark, tables_dir)
-    _, batch_time = arrival_batch(F.col("arrival"), DEFAULTS.batch_seconds)
+    _, batch_time = arrival_batch(F.col("arrival"), QUARANTINE.batch_seconds)
     start = log.select(F.min(batch_time)).scalar()
     return snapshot_state(spark, tables_dir).where(alive_at(F.col("written_at"), start, ttl))
 

@@ -23,14 +23,15 @@ class DwellSettings:
 
     ``gap_seconds`` is the event-time gap that starts a new visit and
     ``ttl_seconds`` the wall-clock lifetime of last-seen state. They are one
-    constant in the original job and two parameters here.
+    constant in the original job and two parameters here. ``on_error`` says what
+    an unreadable record does: ``fail`` stops the run, ``quarantine`` sets it aside.
     """
 
     batch_seconds: int = BATCH_SECONDS
     gap_seconds: int = GAP_SECONDS
     ttl_seconds: int = TTL_SECONDS
     max_rate_per_partition: int = MAX_RATE_PER_PARTITION
-    on_error: str = "quarantine"
+    on_error: str = "fail"
 
     @property
     def cap_per_batch(self) -> int:
@@ -43,3 +44,7 @@ class DwellSettings:
         for name in ("batch_seconds", "gap_seconds", "ttl_seconds", "max_rate_per_partition"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
+
+
+# The stored log holds unreadable records; the jobs over it set them aside.
+QUARANTINE = DwellSettings(on_error="quarantine")

@@ -1,26 +1,50 @@
 """Streaming jobs over the stored log, each returning what its stream produced.
 
-The stored log file is read with a file stream source and the fixed log schema,
-then processed to completion with an ``availableNow`` trigger. New files
-landing in the same folder would be picked up by a running query the same way.
+The log is read with a file stream source and the fixed log schema, then
+processed to completion with an ``availableNow`` trigger. New files landing in
+the same folder would be picked up by a running query the same way. However long
+the log is, a micro-batch holds a bounded part of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linger.functions.batches import arrival_batch
 from linger.session import run_folder
+from linger.settings import BATCH_SECONDS, QUARANTINE
 from linger.sources.log import deliver_records, log_stream
-from linger.sources.tables import read_ledger, table_path
+from linger.sources.tables import read_ledger, read_log, table_path
 from linger.streaming.job import DwellStream, run_until_idle
 
+# Log files that one micro-batch delivers at most.
+FILES_PER_DELIVERY = 1000
+
+# A day of 120 s batches.
+BATCHES_PER_DELIVERY = 720
 
-def stored_log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stored_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored log as a file stream (the folder's log files, oldest first)."""
     path = table_path(tables_dir, "sighting_log").replace("sighting_log.parquet", "sighting_log*.parquet")
-    return log_stream(
-        spark, path, max_files_per_trigger=max_files_per_trigger, options={"basePath": tables_dir.rstrip("/")}
-    )
+    return log_stream(spark, path, max_files_per_trigger=FILES_PER_DELIVERY, options={"basePath": tables_dir.rstrip("/")})
+
+
+def deliveries(log: DataFrame, folder: str, batches: int = BATCHES_PER_DELIVERY) -> Iterator[DataFrame]:
+    """Land ``log`` in ``folder`` part by part, in order of arrival, and give the folder as a stream after each.
+
+    A part spans ``batches`` whole 120 s batches, so none is split. A query that
+    reads each stream to its end, always from one checkpoint, has a micro-batch for each part.
+    """
+    seconds = batches * BATCH_SECONDS
+    number, _ = arrival_batch(F.col("arrival"), seconds)
+    for (part,) in sorted(log.select(number).distinct().collect()):
+        first, end = (F.timestamp_seconds(F.lit(n * seconds)) for n in (part, part + 1))
+        log.where((F.col("arrival") >= first) & (F.col("arrival") < end)).write.mode("append").parquet(folder)
+        yield log_stream(log.sparkSession, folder)
 
 
 def stream_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,18 +61,22 @@ def stream_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/records").drop("epoch")
 
 
-def run_dwell_stream(spark: SparkSession, stream: DataFrame, tables_dir: str, name: str = "dwell_stream") -> DwellStream:
-    """Run the continuous job over ``stream`` until it has consumed everything available."""
-    job = DwellStream(spark, run_folder(spark, name), initial_ledger=read_ledger(spark, tables_dir))
-    run_until_idle(job.start(stream, trigger={"availableNow": True}))
+def run_dwell_stream(
+    spark: SparkSession, tables_dir: str, name: str = "dwell_stream", batches: int = BATCHES_PER_DELIVERY
+) -> DwellStream:
+    """Run the continuous job over the stored log, delivered in parts of ``batches`` 120 s batches."""
+    folder = run_folder(spark, name)
+    job = DwellStream(spark, f"{folder}/job", settings=QUARANTINE, initial_ledger=read_ledger(spark, tables_dir))
+    for stream in deliveries(read_log(spark, tables_dir), f"{folder}/log", batches):
+        run_until_idle(job.start(stream, trigger={"availableNow": True}))
     return job
 
 
 def dwell_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuous job over the log; returns every row it published."""
-    return run_dwell_stream(spark, stored_log_stream(spark, tables_dir), tables_dir).results()
+    return run_dwell_stream(spark, tables_dir).results()
 
 
 def site_dwell_per_batch_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-site rollup the continuous job appends after every micro-batch."""
-    return run_dwell_stream(spark, stored_log_stream(spark, tables_dir), tables_dir, "site_dwell_per_batch").rollup()
+    return run_dwell_stream(spark, tables_dir, "site_dwell_per_batch").rollup()

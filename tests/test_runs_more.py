@@ -2,10 +2,12 @@
 
 import calendar
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pytest
 
 from linger.plans import offsets, records, reports, runs
+from linger.settings import DwellSettings
 
 from .plain_decoder import decode
 from .sequential_model import replay
@@ -55,15 +57,18 @@ def test_resume_run_equals_replay_of_unread_records(spark, sf001):
     assert got == {k: (v[1], v[3]) for k, v in expected.items()}
 
 
-def test_backlog_equals_replay_by_offset_batches(spark, sf001):
-    cap = 2500 * 120
+@pytest.mark.parametrize("rate", [2500, 1])
+def test_backlog_equals_replay_by_offset_batches(spark, sf001, rate):
+    cap = rate * 120
     rows = []
     for r, f, start in resumed_rows(spark, sf001, "dwell-main"):
         b = (r.offset - start) // cap
         rows.append(((f["asset_group_id"], f["client_mac"]), b, 120 * (b + 1), f["timestamp"]))
     expected, _ = replay(rows)
-    got = {((r.asset_group_id, r.client_mac), r.batch_id): (r.timestamp, r.orig_row) for r in runs.dwell_backlog_catchup(spark, sf001).collect()}
+    settings = DwellSettings(max_rate_per_partition=rate, on_error="quarantine")
+    got = {((r.asset_group_id, r.client_mac), r.batch_id): (r.timestamp, r.orig_row) for r in runs.dwell_backlog_catchup(spark, sf001, settings=settings).collect()}
     assert got == {k: (v[1], v[3]) for k, v in expected.items()}
+    assert rate > 1 or len({b for _, b in got}) > 1
 
 
 def within_rank(values, q, got):
@@ -132,3 +137,28 @@ def test_visit_length_by_hour_of_day(spark, sf001):
         vals = per_cell[(r.asset_group_id, r.hour_of_day)]
         assert r.visits == len(vals)
         assert within_rank(vals, 0.5, r.median_dwell)
+
+
+def test_seeded_entries_are_those_alive_when_the_log_starts(spark, sf001):
+    start = min(120 * (seconds(r.arrival) // 120 + 1) for r in records.read_log(spark, sf001).collect())
+    alive = {k: last for k, (last, written) in snapshot_seed(spark, sf001).items() if start - written <= 1800}
+    got = runs.seed_state_from_snapshot(spark, sf001).collect()
+    assert {(r.asset_group_id, r.client_mac): r.last_ts for r in got} == alive
+    assert 0 < len(got) == len(alive)
+
+
+def test_key_collisions_are_those_of_the_text_key(spark, sf001):
+    pairs = {key for key, _, _, _ in usable_rows(spark, sf001)}
+    parts = lambda key: ":".join("null" if part is None else part for part in key).split(":")
+    old = {key: (parts(key)[0], parts(key)[1] or None) for key in pairs}
+    sharing = Counter(old.values())
+    expected = {(*key, *text, sharing[text] - 1) for key, text in old.items() if key != text or sharing[text] > 1}
+    assert {tuple(r) for r in runs.legacy_key_collisions(spark, sf001).collect()} == expected != set()
+
+
+def test_normalized_payloads_are_in_lower_case(spark, sf001):
+    position = lambda r: (r.topic, r.partition, r.offset)
+    sent = {position(r): r.value for r in records.read_log(spark, sf001).collect()}
+    got = {position(r): r.value for r in records.normalize_payloads(spark, sf001).collect()}
+    assert got == {p: v if v is None else v.lower() for p, v in sent.items()}
+    assert got != sent
