@@ -25,6 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from linger.llm.tables import written
 from linger.sources.tables import read_table
@@ -35,6 +36,10 @@ SEPARATOR = 0
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Characters from which a text goes to the slower encoder. The fast one gives up on
+# about a million white space characters in a row; the ids of both are the same.
+LONG_TEXT = 500_000
+
 # Groups that the pieces of one length are numbered in, since one length may hold most pieces.
 GROUPS = 64
 
@@ -56,9 +61,22 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def long_text_encoding(path: str) -> Tokenizer:
+    """The same vocabulary from the .json file beside ``path``."""
+    tokenizer = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def token_ids(text: str | None, path: str) -> np.ndarray:
     """A document's ids and the separator. Control strings in a text are ordinary text."""
-    return np.array([*encoding(path).encode_ordinary(text or ""), SEPARATOR], "<u4")
+    text = text or ""
+    if len(text) < LONG_TEXT:
+        ids = encoding(path).encode_ordinary(text)
+    else:
+        ids = long_text_encoding(path).encode(text, add_special_tokens=False).ids
+    return np.array([*ids, SEPARATOR], "<u4")
 
 
 def cut_points(length: int, capacity: int = CAPACITY) -> list[int]:

@@ -64,3 +64,12 @@ def test_sequences_round_trip_with_odd_rows(spark):
     assert all(len(r.ids) <= 512 for r in got)
     assert sorted(np.concatenate([r.ids for r in got]).tolist()) == sorted(np.concatenate(expected).tolist())
     assert packing.pack_documents(spark, docs.where("false")).collect() == []
+
+
+def test_very_long_runs_of_white_space(spark):
+    texts = [" " * 1_000_000 + "end", "\n" * 1_200_000, "start <|endoftext|>" + " \t" * 600_000, "word " * 120_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = packing.token_pieces(docs, 1 << 30).collect()
+    assert {r.doc_id: r.ids_crc32 for r in got} == {
+        i: zlib.crc32(np.array(ids, "<u4").tobytes()) for i, ids in enumerate(reference_ids(texts))
+    }
