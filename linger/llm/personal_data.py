@@ -25,9 +25,51 @@ ENOUGH = 0.5
 CONTEXT_STEP = 0.3
 
 
+# Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """The first four characters of an account number, and as a group the rest, which is only looked at.
+
+    The country gives the length, so words after a number are not taken for a part
+    of it. Numbers of other countries reach as far as they can.
+    """
+    group = r"\x20?[A-Z0-9]"
+    after = lambda codes: f"(?:{codes.replace(' ', '|')})[0-9]{{2}}"
+    rests = [
+        f"(?<={after(codes)})(?:{group}{{4}}){{{n // 4 - 1}}}" + f"{group}{{{n % 4}}}" * bool(n % 4)
+        for n, codes in IBAN_COUNTRIES.items()
+    ]
+    rests.append(f"(?<!{after(' '.join(IBAN_COUNTRIES.values()))})(?:{group}{{4}}){{2,7}}+(?:{group}{{1,3}})?+")
+    return rf"\b[A-Z]{{2}}[0-9]{{2}}(?=({'|'.join(rests)})\b)"
+
+
 @dataclass(frozen=True)
 class Kind:
-    """``hint`` must occur in a text for the pattern to be worth trying; ``digits`` bounds a match's digits."""
+    """``hint`` must occur in a text for the pattern to be worth trying; ``digits`` bounds a match's digits.
+
+    If ``ahead``, a span goes on with the pattern's first group, in which the next span may start.
+    """
 
     name: str
     pattern: str
@@ -35,6 +77,7 @@ class Kind:
     score: float
     context: str
     digits: tuple[int, int] | None = None
+    ahead: bool = False
 
 
 # In the order in which spans with equal starts are listed. The first four count on
@@ -51,7 +94,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, "ip|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){11}", 0.7, "card|visa|credit|payment", (12, 19)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.6, "phone|call|tel|mobile|fax", (9, 15)),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b", r"[A-Z]{2}[0-9]{2}", 0.7, "iban|account|bank|konto"),
+    Kind("iban", _iban_pattern(), r"[A-Z]{2}[0-9]{2}", 0.7, "iban|account|bank|konto", ahead=True),
     Kind(
         "local_phone",
         r"(?<![0-9+.()/-])(?<![0-9]\x20)\(?0[0-9]{1,4}\)?[\x20/-][0-9]{3,8}(?:[\x20-][0-9]{2,6}){0,2}+(?![0-9])",
@@ -93,21 +136,21 @@ def _valid(kind: Kind, match: Column) -> Column:
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order. ``end`` is exclusive; both count code points from 0."""
     between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.zip_with(
-        F.slice(between, F.lit(1), F.size(matches)), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))
-    )
+    rests = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)) if kind.ahead else F.transform(matches, lambda _: F.lit(""))
+    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"), rests.alias("rest"))
     none = F.array().cast(f"array<{SPAN}>")
     # Found spans are collected as text, which grows faster than an array of structs.
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
+        passed = begin + F.length(pair["match"])
+        end = passed + F.length(pair["rest"])
         near = F.lower(F.right(pair["gap"], F.lit(CONTEXT))).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_STEP).otherwise(0.0)
-        kept = _valid(kind, pair["match"]) & (score >= ENOUGH)
+        kept = _valid(kind, F.concat(pair["match"], pair["rest"])) & (score >= ENOUGH)
         span = F.when(kept, F.concat_ws(":", begin, end, F.round(score, 2)).cast("string"))
-        return F.struct(end.alias("at"), F.concat_ws(",", F.nullif(state["found"], F.lit("")), span).alias("found"))
+        return F.struct(passed.alias("at"), F.concat_ws(",", F.nullif(state["found"], F.lit("")), span).alias("found"))
 
     def parsed(span: Column) -> Column:
         part = F.split(span, ":")

@@ -61,6 +61,25 @@ def test_validators_and_context_words(spark):
     assert {r.text: [s.kind for s in r.spans] for r in got} == texts
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    texts = {
+        "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": ["ES91 2100 0418 4502 0005 1332"],
+        "BE68539007547034 BANK": ["BE68539007547034"],
+        "BE68 5390 0754 7034 12 EUR": ["BE68 5390 0754 7034"],
+        "AT61 1904 3002 3457 3201 PL61 1090 1014 0000 0712 1981 2874 A": ["AT61 1904 3002 3457 3201", "PL61 1090 1014 0000 0712 1981 2874"],
+        "NR12 BE68 5390 0754 7034": ["BE68 5390 0754 7034"],
+        "MA64 0115 1900 0001 2050 0053 4921 RABAT": ["MA64 0115 1900 0001 2050 0053 4921"],
+        "ST23 0001 0001 0051 8453 1014 6 STP": ["ST23 0001 0001 0051 8453 1014 6"],
+        "NO93 8601 1117 947 KTO": ["NO93 8601 1117 947"],
+        "DE89 3704 0044 0532 0130 01 BIC": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = pd.find_personal_data(docs).collect()
+    assert {r.text: [r.text[s.start : s.end] for s in r.spans if s.kind == "iban"] for r in got} == texts
+    clean = {r.text for r in pd.without_personal_data(docs).collect()}
+    assert {"<iban> BIC CAIXESBB", "<iban> BANK", "<iban> <iban> A"} <= clean
+
+
 def test_replacing_spans(spark):
     rows = [("write to é@a.b.co or a@b.co, 1.2.3.4!", 1), ("+4111111111111 1111", 2), (None, 3), ("", 4), ("clean 12", 5)]
     docs = spark.createDataFrame(rows, "text string, spans int")
