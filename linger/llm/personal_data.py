@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linger.sources.tables import read_table
 
-# Letters before a span that are searched for context words.
+# Characters before a span that are searched for context words, other spans among them.
 CONTEXT = 40
 
 # Score a span needs to count.
@@ -140,17 +140,20 @@ def _spans(text: Column, kind: Kind) -> Column:
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"), rests.alias("rest"))
     none = F.array().cast(f"array<{SPAN}>")
     # Found spans are collected as text, which grows faster than an array of structs.
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("found"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("before"), F.lit("").alias("found"))
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         passed = begin + F.length(pair["match"])
         end = passed + F.length(pair["rest"])
-        near = F.lower(F.right(pair["gap"], F.lit(CONTEXT))).rlike(kind.context)
+        near = F.lower(last(state["before"], pair["gap"])).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_STEP).otherwise(0.0)
         kept = _valid(kind, F.concat(pair["match"], pair["rest"])) & (score >= ENOUGH)
         span = F.when(kept, F.concat_ws(":", begin, end, F.round(score, 2)).cast("string"))
-        return F.struct(passed.alias("at"), F.concat_ws(",", F.nullif(state["found"], F.lit("")), span).alias("found"))
+        found = F.concat_ws(",", F.nullif(state["found"], F.lit("")), span)
+        before = last(state["before"], pair["gap"], pair["match"])
+        return F.struct(passed.alias("at"), before.alias("before"), found.alias("found"))
 
     def parsed(span: Column) -> Column:
         part = F.split(span, ":")

@@ -56,6 +56,9 @@ def test_validators_and_context_words(spark):
         "GB82WEST12345698765431": [],
         "call 030 1234567 today": ["local_phone"],
         "item 030 1234567 today": [],
+        "Phone: 030 1234567 or 040 7654321": ["local_phone"] * 2,
+        "Tel. 030 1234567, 040 7654321, 050 1112223": ["local_phone"] * 3,
+        "Phone: 030 1234567 and, much further on in this text, 040 7654321": ["local_phone"],
     }
     got = pd.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r.text: [s.kind for s in r.spans] for r in got} == texts
