@@ -23,7 +23,7 @@ from linger.sources.tables import read_table
 FEATURE_BITS = 15
 NGRAMS = (1, 2, 3)
 
-# Labelled documents of each language used for training, drawn by a hash of the row.
+# Different labelled texts of each language used for training, drawn by a hash of the row.
 EXAMPLES = 1000
 
 # Share of them that the temperature is fitted on.
@@ -145,25 +145,31 @@ def _fit_temperature(model: LanguageModel, examples: list[tuple[int, np.ndarray,
     return float(min(np.geomspace(0.05, 20, 121), key=loss))
 
 
+def drawn_examples(labelled: DataFrame, texts: dict[str, int]) -> DataFrame:
+    """(lang, text, place) of about ``EXAMPLES`` texts a language, each once; ``texts`` counts the different ones."""
+    span = 1 << 30
+    share = F.element_at(F.create_map(*(F.lit(x) for k, n in texts.items() for x in (k, int(min(1, EXAMPLES / n) * span)))), F.col("lang"))
+    place = F.pmod(F.col("row"), F.lit(span))
+    drawn = labelled.withColumn("row", F.xxhash64("text", "lang")).where(place < share)
+    return drawn.groupBy("lang", "row").agg(F.first("text").alias("text")).select("lang", "text", place.alias("place"))
+
+
 def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     """A model of the languages in ``labelled(text, lang)``; None if no row has both.
 
     Document frequencies cover every row. The classifier itself is fitted on about
-    ``EXAMPLES`` rows of each language.
+    ``EXAMPLES`` different texts of each language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text", "lang")).alias("texts")
+    sizes = {r.lang: r for r in labelled.groupBy("lang").agg(*counts).collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
     idf = np.zeros(1 << FEATURE_BITS)
     counted = labelled.select("text").mapInArrow(_document_frequencies, "feature long, documents long")
     for feature, documents in counted.groupBy("feature").agg(F.sum("documents")).collect():
-        idf[feature] = np.log((1 + sum(sizes.values())) / (1 + documents)) + 1
-
-    span = 1 << 30
-    share = F.element_at(F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, int(min(1, EXAMPLES / n) * span)))), F.col("lang"))
-    place = F.pmod(F.xxhash64("text", "lang"), F.lit(span))
+        idf[feature] = np.log((1 + sum(r.rows for r in sizes.values())) / (1 + documents)) + 1
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,8 +177,8 @@ def train_language_model(labelled: DataFrame) -> LanguageModel | None:
             lists = [pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1)]
             yield pa.record_batch([batch.column(0), *lists, batch.column(2)], names=["lang", "features", "counts", "place"])
 
-    chosen = labelled.withColumn("place", place).where(F.col("place") < share)
-    sample = chosen.select("lang", "text", "place").mapInArrow(describe, "lang string, features array<int>, counts array<int>, place long")
+    chosen = drawn_examples(labelled, {lang: r.texts for lang, r in sizes.items()})
+    sample = chosen.mapInArrow(describe, "lang string, features array<int>, counts array<int>, place long")
     examples: tuple[list, list] = ([], [])
     for lang, features, counts, at in sorted(sample.collect(), key=lambda r: (r.place, r.lang)):
         seen, many = np.array(features, np.int64), np.array(counts, np.int64)

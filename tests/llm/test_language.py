@@ -26,6 +26,18 @@ def test_penalties_leave_useless_features_out():
     assert (weights[:, 2:200] == 0).mean() > 0.5
 
 
+def test_copies_of_a_text_count_as_one_example(spark, monkeypatch):
+    rows = [("the same text", "en")] * 5000 + [(f"text {i}", "en") for i in range(900)] + [("the same text", "de")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    drawn = language.drawn_examples(labelled, {"en": 901, "de": 1}).collect()
+    assert sorted((r.text, r.lang) for r in drawn) == sorted(set(rows))
+    taken = []
+    fit = language.fit_weights
+    monkeypatch.setattr(language, "fit_weights", lambda examples, *a: taken.append(len(examples)) or fit(examples, *a))
+    language.train_language_model(labelled)
+    assert 600 < taken[0] <= 902
+
+
 def test_odd_texts(spark):
     labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr"), ("x", None)], "text string, lang string")
     model = language.train_language_model(labelled)
