@@ -9,6 +9,7 @@ entered again, and repeated groups do not recurse, so long texts take linear tim
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,7 +107,19 @@ KINDS = (
 )
 BASE = ("email", "ip", "card", "phone")
 
-SPAN = "struct<kind:string,start:bigint,end:bigint,score:double>"
+# Matches or spans taken together. What a fold gathers is copied at every step, so long lists are folded block by block.
+BLOCK = 512
+
+
+def _in_blocks(items: Column) -> Column:
+    number = lambda all_items: F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / BLOCK).cast("int"))
+    cut = lambda all_items: F.transform(number(all_items), lambda n: F.slice(all_items, n * BLOCK + 1, F.lit(BLOCK)))
+    return _with(items, lambda all_items: F.when(F.size(all_items) > BLOCK, cut(all_items)).otherwise(F.array(all_items)))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _mod_97(iban: Column) -> Column:
@@ -133,39 +146,39 @@ def _valid(kind: Kind, match: Column) -> Column:
     return checks
 
 
-def _spans(text: Column, kind: Kind) -> Column:
+def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind, in order. ``end`` is exclusive; both count code points from 0."""
     between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     rests = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)) if kind.ahead else F.transform(matches, lambda _: F.lit(""))
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"), rests.alias("rest"))
-    none = F.array().cast(f"array<{SPAN}>")
-    # Found spans are collected as text, which grows faster than an array of structs.
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("before"), F.lit("").alias("found"))
     last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT))
+    state = lambda at, before, found: F.struct(at.cast("bigint").alias("at"), before.alias("before"), found.alias("found"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
+    def add(done: Column, pair: Column) -> Column:
+        begin = done["at"] + F.length(pair["gap"])
         passed = begin + F.length(pair["match"])
         end = passed + F.length(pair["rest"])
-        near = F.lower(last(state["before"], pair["gap"])).rlike(kind.context)
+        near = F.lower(last(done["before"], pair["gap"])).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_STEP).otherwise(0.0)
         kept = _valid(kind, F.concat(pair["match"], pair["rest"])) & (score >= ENOUGH)
+        # Text grows faster than an array of structs.
         span = F.when(kept, F.concat_ws(":", begin, end, F.round(score, 2)).cast("string"))
-        found = F.concat_ws(",", F.nullif(state["found"], F.lit("")), span)
-        before = last(state["before"], pair["gap"], pair["match"])
-        return F.struct(passed.alias("at"), before.alias("before"), found.alias("found"))
+        return state(passed, last(done["before"], pair["gap"], pair["match"]), F.concat_ws(",", F.nullif(done["found"], F.lit("")), span))
+
+    def add_block(done: Column, block: Column) -> Column:
+        joined = lambda new: state(new["at"], new["before"], F.concat(done["found"], F.split(new["found"], ",")))
+        return F.aggregate(block, state(done["at"], done["before"], F.lit("")), add, joined)
 
     def parsed(span: Column) -> Column:
         part = F.split(span, ":")
-        return F.struct(
-            F.lit(kind.name).alias("kind"),
-            part[0].cast("bigint").alias("start"),
-            part[1].cast("bigint").alias("end"),
-            part[2].cast("double").alias("score"),
-        )
+        types = {"start": "bigint", "end": "bigint", "score": "double"}
+        start, end, score = (part[i].cast(t).alias(n) for i, (n, t) in enumerate(types.items()))
+        return F.struct(start, F.lit(rank).alias("rank"), end, score)
 
-    found = F.aggregate(pairs, start, add, lambda state: F.split(state["found"], ","))
-    return F.when(text.rlike(kind.hint), F.transform(F.filter(found, lambda x: x != ""), parsed)).otherwise(none)
+    none = F.array().cast("array<string>")
+    found = F.aggregate(_in_blocks(pairs), state(F.lit(0), F.lit(""), none), add_block, lambda done: done["found"])
+    found = F.when(text.rlike(kind.hint), found).otherwise(none)
+    return F.transform(F.filter(found, lambda x: x != ""), parsed)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -174,17 +187,36 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A null text has no spans. A column named ``spans`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    by_kind = docs.drop("spans").withColumns({f"__{k.name}": _spans(text, k) for k in KINDS})
-    order = {k.name: i for i, k in enumerate(KINDS)}
-    ranks = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
-    earlier = lambda a, b: F.when(
-        (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (ranks[a["kind"]] < ranks[b["kind"]])), -1
-    ).otherwise(1)
-    together = F.concat(*(F.col(f"__{k.name}") for k in KINDS))
-    spans = F.when(F.size(together) > 1, F.array_sort(together, earlier)).otherwise(together)
+    by_kind = docs.drop("spans").withColumns({f"__{k.name}": _spans(text, k, i) for i, k in enumerate(KINDS)})
+    names = F.array(*(F.lit(k.name) for k in KINDS))
+    named = lambda s: F.struct(F.get(names, s["rank"]).alias("kind"), s["start"], s["end"], s["score"])
+    spans = F.transform(F.sort_array(F.concat(*(F.col(f"__{k.name}") for k in KINDS))), named)
     return by_kind.withColumn("spans", spans).drop(*(f"__{k.name}" for k in KINDS))
 
 
+def _replaced(text: Column, spans: Column) -> Column:
+    """``text`` with each of the spans, or spans that overlap, replaced by the kind of the first."""
+    state = lambda at, clean: F.struct(at.alias("at"), clean.alias("clean"))
+    piece = lambda of, start, end: F.substr(of, (start + 1).cast("int"), F.greatest(F.lit(0), end - start).cast("int"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        end = F.greatest(done["at"], F.array_max(block["end"]))
+
+        def within(chunk: Column) -> Column:
+            def add(new: Column, span: Column) -> Column:
+                gap = piece(chunk, new["at"] - done["at"], span["start"] - done["at"])
+                fresh = F.concat(new["clean"], gap, F.lit("<"), span["kind"], F.lit(">"))
+                return state(F.greatest(new["at"], span["end"]), F.when(span["start"] >= new["at"], fresh).otherwise(new["clean"]))
+
+            joined = lambda new: state(new["at"], F.concat(done["clean"], F.array(new["clean"])))
+            return F.aggregate(block, state(done["at"], F.lit("")), add, joined)
+
+        return _with(piece(text, done["at"], end), within)
+
+    rest = lambda done: F.concat(F.array_join(done["clean"], ""), F.substr(text, (done["at"] + 1).cast("int")))
+    return F.aggregate(_in_blocks(spans), state(F.lit(0).cast("bigint"), F.array().cast("array<string>")), add_block, rest)
+
+
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs(text, ...)`` with every span found in ``text`` replaced by its kind in angle brackets.
 
@@ -192,20 +224,8 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     columns, null texts and texts without personal data stay as they are.
     """
     found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"))
-    marked = found.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substr(F.col("text"), (state["at"] + 1).cast("int"), F.greatest(F.lit(0), span["start"] - state["at"]).cast("int"))
-        fresh = F.concat(state["parts"], F.array(gap, F.concat(F.lit("<"), span["kind"], F.lit(">"))))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], fresh).otherwise(state["parts"]).alias("parts"),
-        )
-
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(F.col("text"), (state["at"] + 1).cast("int")))
-    clean = F.coalesce(F.aggregate("spans", start, add, rest), F.col("text"))
-    return marked.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
+    clean = F.when(F.size("spans") > 0, _replaced(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

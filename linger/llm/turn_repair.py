@@ -112,12 +112,13 @@ def repair_report(messages: DataFrame, conversations: DataFrame) -> DataFrame:
     One without messages has no faults and needs no repair.
     """
     lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
-    found = repair_conversations(messages).withColumn("lines", F.array_join(lines, "\n"))
+    found = repair_conversations(messages)
     ids = conversations.select(F.col("conv_id").alias("id")).distinct()
     counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    found = found.select("conv_id", *counts, "audit", F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))
     return ids.join(found, F.col("id").eqNullSafe(F.col("conv_id")), "left").select(
         F.col("id").alias("conv_id"),
         *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
         F.coalesce("audit", F.lit("")).alias("audit"),
-        F.sha2(F.coalesce("lines", F.lit("")), 256).alias("repaired_sha256"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )

@@ -101,6 +101,26 @@ def test_very_long_texts(spark):
             assert base(r.spans) == expected(r.text)
 
 
+def replaced(text):
+    """``text`` with the base spans of plain regular expressions replaced, overlapping ones under the kind of the first."""
+    parts, at = [], 0
+    for kind, start, end in (s.split(":") for s in expected(text)):
+        if int(start) >= at:
+            parts += text[at : int(start)], f"<{kind}>"
+        at = max(at, int(end))
+    return "".join(parts) + text[at:]
+
+
+def test_texts_with_very_many_matches(spark):
+    log = " ".join(f"é {i % 200}.7.{i % 31}.9 {'x@y.zz' if i % 3 else '+4917012345'}" for i in range(60_000))
+    mixed = "+4111111111111 1111 a@b.co;" * 700
+    docs = spark.createDataFrame([(log,), (mixed,)], "text string")
+    found, clean = pd.find_personal_data(docs).collect(), pd.without_personal_data(docs).collect()
+    for text, spans, new in zip((log, mixed), found, clean):
+        assert base(spans.spans) == expected(text)
+        assert new.text == replaced(text)
+
+
 def test_stored_documents(spark, sf0001):
     got = pd.document_personal_data(spark, sf0001).collect()
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
