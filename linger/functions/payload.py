@@ -52,9 +52,21 @@ _NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\\(.*\\)|DOUBLE|FLOAT)$"
 _DIGITS = "^[0-9]+\\z"
 
 
-def _number_text(lowered: Column, name: str) -> Column:
-    """The last number given to a field, as it stands in the text."""
-    return F.regexp_extract(lowered, f'(?s).*"{name}"\\s*:\\s*(-?[0-9][0-9.e+-]*)', 1)
+# What a parsed number can look like as text.
+_LIKE_A_NUMBER = "(?m)^-?([0-9][0-9.eE+-]*|Infinity)$"
+
+
+def _numbers_quoted(text: Column) -> Column:
+    """A JSON text with every number as a string: its text as sent, which its parsed value would not keep (1.50, 1e3)."""
+    other = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+    return F.regexp_replace(text, rf"(?s)\G({other})(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
+def _names_lowered(text: Column, names: list[str]) -> Column:
+    """A JSON text with the given field names in lower case, all else as sent."""
+    for name in names:
+        text = F.regexp_replace(text, f'(?i)"{name}"(\\s*:)', f'"{name}"$1')
+    return text
 
 
 def normalize_payload(value: Column) -> Column:
@@ -67,12 +79,15 @@ def _stage(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", *[expr.alias(name) for name, expr in columns.items()])
 
 
-def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_payload(df: DataFrame, value_col: str = "value", keep_case: bool = False) -> DataFrame:
     """Add the 13 typed sighting fields and ``reason`` to a frame of records.
 
     Fields are null for records that are not good JSON objects. The record
     value itself is left as stored. The work is staged so that each field is
     extracted from the parsed document once and typed once.
+
+    With ``keep_case`` text fields keep the case in which they were sent. A payload
+    that is only valid JSON in lower case (``NULL``) gives lower-case text all the same.
     """
     # Repeated names must keep their last value rather than fail the parse; the
     # parser reads this setting when the expression is built.
@@ -96,7 +111,6 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
             "__opens": F.when(lowered.startswith("{"), F.lit(True)).otherwise(
                 F.regexp_replace(lowered, "^\\s+", "").startswith("{")
             ),
-            "__numbered": lowered.rlike(f'"(?:{"|".join(n for n in names if n not in numbers)})"\\s*:\\s*-?[0-9]'),
         },
     )
     # 2. all sighting fields in one cast of the document to a struct: number
@@ -104,12 +118,19 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     #    fields become text (a number gives its text, an object its JSON text)
     fields_type = ", ".join(f"{n}: {'variant' if n in numbers else 'string'}" for n in names)
     staged = _stage(staged, {"__f": F.try_variant_get(F.col("__doc"), "$[0]", f"struct<{fields_type}>"), "__whole": F.try_variant_get(F.col("__doc"), "$[1]", "bigint").eqNullSafe(mark)})
-    # 3. the JSON type of each number field, and its text
+    # 3. text fields anew where one of them may hold a number, or the case counts
+    texts = [n for n in names if n not in numbers]
+    numbered = F.concat_ws("\n", *(F.col(f"__f.{n}") for n in texts)).rlike(_LIKE_A_NUMBER)
+    sent = _names_lowered(raw, texts) if keep_case else lowered
+    as_text = lambda text: F.try_variant_get(F.try_parse_json(text), "$", f"struct<{', '.join(f'{n}: string' for n in texts)}>")
+    again = F.when(numbered, as_text(_numbers_quoted(sent)))
+    staged = _stage(staged, {"__t": again.otherwise(as_text(sent)) if keep_case else again})
+    # 4. the JSON type of each number field, and its text
     typed = {f"__k_{n}": F.schema_of_variant(F.col(f"__f.{n}")) for n in numbers}
     typed.update({f"__s_{n}": F.try_variant_get(F.col(f"__f.{n}"), "$", "string") for n in numbers})
     staged = _stage(staged, typed)
 
-    # 4. typed values and per-field checks
+    # 5. typed values and per-field checks
     values = {}
     for n in names:
         if n in numbers:
@@ -121,10 +142,7 @@ def decode_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
                 .when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(F.col(f"__f.{n}"), "$", t))
             )
         else:
-            # a number keeps its text, which its parsed value would not (1.50, 1e3)
-            kind = F.schema_of_variant(F.variant_get(F.col("__doc"), f"$[0].{n}", "variant"))
-            is_number = F.col("__numbered") & F.col(f"__f.{n}").isNotNull() & F.when(F.col("__numbered"), kind.rlike(_NUMERIC_TYPES))
-            values[n] = F.when(is_number, _number_text(F.col("__low"), n)).otherwise(F.col(f"__f.{n}"))
+            values[n] = F.when(F.col("__t").isNotNull(), F.col(f"__t.{n}")).otherwise(F.col(f"__f.{n}"))
     staged = _stage(staged, {f"__x_{n}": values[n] for n in names})
 
     def container(n: str):

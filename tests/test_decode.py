@@ -64,12 +64,31 @@ def test_text_must_be_one_object_and_numbers_keep_their_text(spark):
         '{"timestamp":7,"Client_MAC": 22334455E612}': ("22334455e612",),
         '{"timestamp":7,"client_mac":"1.50","city":2}': ("1.50",),
         '{"client_mac":3,"timestamp":7,"client_mac":null}': (None,),
+        '{"timestamp":7,"client_mac":5,"extra":{"client_mac":9}}': ("5",),
+        '{"extra":{"client_mac":9},"timestamp":7,"client_mac":5.0}': ("5.0",),
+        '{"timestamp":7,"client_mac":-5,"extra":[{"client_mac":9},"\\"client_mac\\":8"]}': ("-5",),
+        '{"timestamp":7,"client_mac":5,"city":"\\"client_mac\\": 8","x":true}': ("5",),
     }
     df = spark.createDataFrame([(k,) for k in cases], "value string")
     got = {r.value: r.reason or (r.client_mac,) for r in decode_payload(df).collect()}
     assert got == cases
 
 
+def test_case_can_be_kept(spark):
+    # Made up, with the expected device and city.
+    cases = {
+        '{"Timestamp":7,"Client_MAC":"02aaBB","CITY":"Øst \\"City\\": \\u00D8"}': ("02aaBB", 'Øst "City": Ø'),
+        '{"Client_MAC":"A","client_mac":"B","Client_Mac":"C","timestamp":7}': ("C", None),
+        '{"timestamp":7,"Client_mac":1E3,"city":{"a":"B"}}': "bad_string",
+        '{"timestamp":7,"Client_mac":1E3,"city":"Ab 1"}': ("1E3", "Ab 1"),
+        '{"timestamp":7,"client_mac":"AB","bssid":NULL}': ("ab", None),
+        '{"timestamp":7,"client_mac":"AB"': "malformed",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    got = {r.value: r.reason or (r.client_mac, r.city) for r in decode_payload(df, keep_case=True).collect()}
+    assert got == cases
+
+
 def test_escapes_decode_after_lower_casing(spark):
     df = spark.createDataFrame(
         [("t", 0, 0, None, '{"timestamp":7,"district":"\\u00D8st"}')],
