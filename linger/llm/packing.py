@@ -40,8 +40,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # about a million white space characters in a row; the ids of both are the same.
 LONG_TEXT = 500_000
 
-# Groups that the pieces of one length are numbered in, since one length may hold most pieces.
+# The pieces of one length are numbered in groups, since one length may hold most pieces: so many
+# groups at least, and one for so many pieces.
 GROUPS = 64
+PIECES_PER_GROUP = 1 << 24
 
 ROUNDS = 24
 NEAR_BEST = 0.02
@@ -204,9 +206,10 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY
     """``pieces(doc_id, piece, length, ...)`` with ``sequence_id`` and ``offset``; ``length`` is from 1 to ``capacity``."""
     pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)).alias("group")
+    groups = max(GROUPS, -(-pieces.count() // PIECES_PER_GROUP))
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
     counted = pieces.groupBy("length", group).count().collect()
-    table = np.zeros((capacity + 1, GROUPS), np.int64)
+    table = np.zeros((capacity + 1, groups), np.int64)
     for length, g, n in counted:
         table[length, g] = n
     before = np.cumsum(table, axis=1) - table

@@ -73,3 +73,15 @@ def test_very_long_runs_of_white_space(spark):
     assert {r.doc_id: r.ids_crc32 for r in got} == {
         i: zlib.crc32(np.array(ids, "<u4").tobytes()) for i, ids in enumerate(reference_ids(texts))
     }
+
+
+def test_more_pieces_are_numbered_in_more_groups(spark, monkeypatch):
+    pieces = spark.range(3000).selectExpr("id doc_id", "0 piece", "if(id % 3 = 0, 700, 1024L) length")
+
+    def places():
+        found = packing.pack_pieces(spark, pieces, 2048).collect()
+        return sorted((r.sequence_id, r.offset, r.length) for r in found), {r.doc_id for r in found}
+
+    few = places()
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 10)
+    assert places() == few and len(set(few[0])) == len(few[1]) == 3000
