@@ -66,7 +66,8 @@ def dwell_window(
     leaves the key's state after the run: its latest batch, or its seed entry
     when the run never saw the key. :func:`dwell_trace` drops the seed rows and
     :func:`linger.operators.state.state_from_window` keeps the last rows, so
-    results and new state come from one exchange and one sort.
+    results and new state come from one exchange and one sort. ``next_batch`` is
+    the key's next batch in the run.
     """
     rows = extents.withColumn(_SEED, F.lit(False)).withColumn(
         _WRITTEN, F.col("batch_time").cast("long") * F.lit(1_000_000)
@@ -83,11 +84,12 @@ def dwell_window(
         )
         rows = rows.unionByName(seeded, allowMissingColumns=True)
 
-    w = Window.partitionBy(*key).orderBy(F.col(_SEED).desc(), F.col("batch_id"), F.col(_WRITTEN), F.col("max_ts"))
+    w = Window.partitionBy(*key).orderBy(F.col(_SEED).desc(), "batch_id", "written_in", _WRITTEN, "max_ts")
     traced = (
         rows.withColumn("__prev_max", F.lag("max_ts").over(w))
         .withColumn("__prev_written", F.lag(_WRITTEN).over(w))
         .withColumn("is_last", F.lead(_WRITTEN).over(w).isNull())
+        .withColumn("next_batch", F.lead("batch_id").over(w))
     )
     had_state = F.col("__prev_written").isNotNull()
     alive = had_state & (
@@ -137,7 +139,7 @@ def dwell_trace(
     one row per key batch and a key's rows are bounded by its batch count.
     """
     window = dwell_window(extents, seed, key=key, gap=gap, ttl=ttl)
-    return window.where(~F.col("is_seed")).drop("is_seed", "written_us", "written_in", "is_last")
+    return window.where(~F.col("is_seed")).drop("is_seed", "written_us", "written_in", "is_last", "next_batch")
 
 
 def with_visits(trace: DataFrame, key=KEY) -> DataFrame:

@@ -98,6 +98,31 @@ def state_from_window(window: DataFrame, horizon: Column, ttl: int = TTL_SECONDS
     return last.where(horizon.isNull() | alive_at(F.col("written_at"), horizon, ttl))
 
 
+def written_entries(window: DataFrame) -> DataFrame:
+    """The entries that a run itself leaves: the last batch of each key in :func:`linger.operators.dwell.dwell_window`."""
+    return window.where("is_last and not is_seed").select(
+        *KEY, F.col("max_ts").alias("last_ts"), F.timestamp_micros("written_us").alias("written_at"), "batch_id"
+    )
+
+
+def state_changes(window: DataFrame, first: Column, until: Column, expires_in: Column, ttl: int = TTL_SECONDS) -> DataFrame:
+    """``key…, batch_id, change, last_ts``: what each batch of a run changes in the state.
+
+    A batch sets the entries of its keys. An entry that is not set again expires in the first batch
+    more than ``ttl`` seconds after it was written: ``expires_in``, or the run's ``first`` one if that
+    is later. ``until`` is the time of the run's last batch.
+    """
+    batch = F.when(F.col("change") == "set", F.col("batch_id")).otherwise(F.greatest(expires_in, first)).cast("long")
+    due = F.col("written_us") + int(ttl) * 1_000_000 < until * 1_000_000
+    # an earlier entry with a later one beside it in the state was renewed before the run
+    kept_to_the_end = F.col("is_last") | (F.col("next_batch") > F.greatest(expires_in, first))
+    changes = F.filter(
+        F.array(F.when(~F.col("is_seed"), F.lit("set")), F.when(due & kept_to_the_end, F.lit("expire"))), lambda c: c.isNotNull()
+    )
+    listed = window.select("*", F.explode(changes).alias("change"))
+    return listed.select(*KEY, batch.alias("batch_id"), "change", F.when(F.col("change") == "set", F.col("max_ts")).alias("last_ts"))
+
+
 def expiry_events(extents: DataFrame, ttl: int = TTL_SECONDS) -> DataFrame:
     """Each key batch whose state runs out before the key's next batch renews it.
 

@@ -120,7 +120,7 @@ def dwell_run(
     extents = key_batch_extent(usable(decoded, settings))
     seed = as_seed(previous_state) if previous_state is not None else None
     window = dwell_window(extents, seed, gap=settings.gap_seconds, ttl=settings.ttl_seconds)
-    trace = window.where(~F.col("is_seed")).drop("is_seed", "written_us", "is_last")
+    trace = window.where(~F.col("is_seed")).drop("is_seed", "written_us", "is_last", "next_batch")
     horizon = decoded.select(F.max("batch_time")).scalar()
     state = state_from_window(window, horizon, settings.ttl_seconds)
     consumed = consumed_ends(decoded.select(*POSITION))

@@ -12,11 +12,14 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linger.operators.offset_ranges import by_block, joined_ranges, offset_runs, with_range
 from linger.schemas import LOG_SCHEMA
 from linger.settings import DwellSettings
 
 POSITION = ["topic", "partition", "offset"]
 
+DELIVERED_SCHEMA = "topic string, partition int, from_offset long, until_offset long, received long, epoch int"
+
 
 def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
     """One row per stored position, with the given columns beside it.
@@ -102,12 +105,32 @@ def kafka_start(starts: DataFrame, settings: DwellSettings = DwellSettings()) ->
 def deliver_records(records: DataFrame, epoch: int, folder: str) -> None:
     """Store what a micro-batch brings for the first time, by partition and offset, as ``epoch=N`` below ``folder``.
 
-    Earlier micro-batches are asked for positions, not payloads, so a record may
-    come any time after another, and copies are dropped however far apart they
-    are. A repeated micro-batch replaces its own folder.
+    What was delivered before is known as ranges of offsets, a few rows for each partition, so a record may come
+    any time after another, copies are dropped however far apart they are, and no earlier record is
+    read again. A repeated micro-batch replaces what it wrote before.
     """
+    spark = records.sparkSession
+    counted = records.groupBy(*POSITION).agg(F.count("*").alias("n"))
+    ranges = offset_runs(counted, received=F.sum("n"))
     if epoch:
-        earlier = records.sparkSession.read.schema(LOG_SCHEMA).parquet(*(f"{folder}/epoch={n}" for n in range(epoch)))
-        records = records.join(earlier.select(*POSITION), POSITION, "left_anti").select(*records.columns)
+        earlier = _ranges_after(spark, epoch - 1, folder)
+        records = with_range(records, by_block(earlier), "left_anti")
+        ranges = ranges.unionByName(earlier, allowMissingColumns=True)
     ordered = records.repartitionByRange(*POSITION).dropDuplicates(POSITION).sortWithinPartitions(*POSITION)
     ordered.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+    joined_ranges(ranges).withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(_ranges_path(epoch, folder))
+
+
+def _ranges_path(epoch: int, folder: str) -> str:
+    """Ranges after a micro-batch; they take turns in two places, as a repeated micro-batch reads those before it."""
+    return f"{folder}-ranges/place={epoch % 2}"
+
+
+def _ranges_after(spark: SparkSession, epoch: int, folder: str) -> DataFrame:
+    return spark.read.schema(DELIVERED_SCHEMA).parquet(_ranges_path(epoch, folder)).drop("epoch")
+
+
+def delivered_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """``topic, partition, from_offset, until_offset, received``: what :func:`deliver_records` has passed on so far, and rows received for it."""
+    stored = spark.read.schema(DELIVERED_SCHEMA).parquet(f"{folder}-ranges").drop("place")
+    return stored.where(F.col("epoch") == stored.select(F.max("epoch")).scalar()).drop("epoch")

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linger.functions.batches import arrival_batch
+from linger.operators.offsets import PART, log_partitions, records_from, start_offsets, stored_starts
+from linger.plans.runs import snapshot_state
 from linger.session import run_folder
-from linger.settings import BATCH_SECONDS, QUARANTINE
-from linger.sources.log import deliver_records, log_stream
-from linger.sources.tables import read_ledger, read_log, table_path
+from linger.settings import BATCH_SECONDS, DEFAULT_GROUP, QUARANTINE
+from linger.sources.log import deliver_records, delivered_ranges, log_stream
+from linger.sources.tables import read_committed, read_ledger, read_log, table_path
 from linger.streaming.job import DwellStream, run_until_idle
 
 # Log files that one micro-batch delivers at most.
@@ -47,9 +49,9 @@ def deliveries(log: DataFrame, folder: str, batches: int = BATCHES_PER_DELIVERY)
         yield log_stream(log.sparkSession, folder)
 
 
-def stream_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of the log as a stream delivers it: once per position, text unchanged."""
-    folder = run_folder(spark, "sighting_source")
+def deliver_log(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Pass every record of the log on once, as a stream delivers it; returns the folder that holds them."""
+    folder = run_folder(spark, name)
     query = (
         stored_log_stream(spark, tables_dir)
         .writeStream.foreachBatch(lambda records, epoch: deliver_records(records, epoch, f"{folder}/records"))
@@ -58,7 +60,19 @@ def stream_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start()
     )
     run_until_idle(query)
-    return spark.read.parquet(f"{folder}/records").drop("epoch")
+    return f"{folder}/records"
+
+
+def stream_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the log as a stream delivers it: once per position, text unchanged."""
+    return spark.read.parquet(deliver_log(spark, tables_dir, "sighting_source")).drop("epoch")
+
+
+def delivered_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offsets that intake remembers as delivered, as unbroken ranges, and how many copies it dropped in each."""
+    ranges = delivered_ranges(spark, deliver_log(spark, tables_dir, "delivered_offsets"))
+    copies = F.col("received") - (F.col("until_offset") - F.col("from_offset"))
+    return ranges.select("topic", "partition", "from_offset", "until_offset", copies.alias("copies"))
 
 
 def run_dwell_stream(
@@ -80,3 +94,39 @@ def dwell_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_dwell_per_batch_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-site rollup the continuous job appends after every micro-batch."""
     return run_dwell_stream(spark, tables_dir, "site_dwell_per_batch").rollup()
+
+
+def last_seen_changelog(spark: SparkSession, tables_dir: str, batches: int = BATCHES_PER_DELIVERY) -> DataFrame:
+    """Every change of the last-seen state, batch by batch, from the snapshot on: entries set and entries expired."""
+    folder = run_folder(spark, "last_seen_changelog")
+    job = DwellStream(spark, f"{folder}/job", settings=QUARANTINE, initial_state=snapshot_state(spark, tables_dir), keep_changes=True)
+    for stream in deliveries(read_log(spark, tables_dir), f"{folder}/log", batches):
+        run_until_idle(job.start(stream, trigger={"availableNow": True}))
+    return job.changes()
+
+
+def run_resumed_stream(
+    spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP, cap: int = QUARANTINE.cap_per_batch, batches: int = BATCHES_PER_DELIVERY
+) -> DwellStream:
+    """A new job without a checkpoint: from the group's stored offsets and the last-seen snapshot, under the intake cap."""
+    folder = run_folder(spark, "dwell_stream_resume")
+    log = read_log(spark, tables_dir)
+    starts = start_offsets(log_partitions(log), read_ledger(spark, tables_dir), read_committed(spark, tables_dir))
+    starts = stored_starts(starts.where(F.col("group_id") == group), f"{folder}/starts")
+    job = DwellStream(
+        spark, f"{folder}/job", settings=QUARANTINE, group=group, cap=cap, initial_state=snapshot_state(spark, tables_dir),
+        initial_ledger=starts.select("group_id", *PART, F.col("start_offset").alias("next_offset")),
+    )
+    unread = lambda stream: records_from(stream, starts, group).select(*stream.columns)
+    for stream in deliveries(log, f"{folder}/log", batches):
+        run_until_idle(job.start(unread(stream), trigger={"availableNow": True}))
+    # a last delivery without records lets in those that still wait
+    job.drain = True
+    log.limit(0).write.mode("append").parquet(f"{folder}/log")
+    run_until_idle(job.start(unread(log_stream(spark, f"{folder}/log")), trigger={"availableNow": True}))
+    return job
+
+
+def dwell_stream_resume(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP, cap: int = QUARANTINE.cap_per_batch) -> DataFrame:
+    """What a job started anew publishes for a consumer group's unread records."""
+    return run_resumed_stream(spark, tables_dir, group, cap).results()
