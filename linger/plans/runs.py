@@ -332,11 +332,12 @@ def last_seen_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes it as version 1 beside the snapshot's split entries as version 0,
     so the previous version stays readable.
     """
-    decoded = decoded_records(read_log(spark, tables_dir))
+    log = read_log(spark, tables_dir)
     previous = snapshot_state(spark, tables_dir)
-    extents = key_batch_extent(usable(decoded))
+    extents = key_batch_extent(usable(decoded_records(log)))
     # entries are kept while alive at the log's last batch, records of any kind counted
-    horizon = decoded.select(F.max("batch_time")).scalar()
+    _, batch_time = arrival_batch(F.max("arrival"), QUARANTINE.batch_seconds)
+    horizon = log.select(batch_time).scalar()
     state = upsert_state(extents, previous, horizon=horizon)
     folder = run_folder(spark, "last_seen_upsert")
     previous.withColumn("batch_id", F.lit(None).cast("long")).write.parquet(f"{folder}/version=0")
