@@ -21,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linger.llm.components import component_roots
@@ -37,6 +37,9 @@ CHUNK_ERRORS = 1
 # Members of one key or family that a task compares at once; larger ones are compared block by block.
 BLOCK = 1024
 
+# Members of a larger key or family that every one of its blocks gets, on average.
+GUIDES = 32
+
 # Shingles counted at once when the members of a family are compared.
 COLUMNS = 4096
 
@@ -194,17 +197,45 @@ def _links(percent: int):
     return run
 
 
-def _in_blocks(members: DataFrame, key: str) -> DataFrame:
-    """``members(doc_id, members, ...)`` with ``group``: equal for up to two blocks of a key's rows that are to be compared.
+def _blocks(rows: Column) -> Column:
+    return F.ceil(rows / BLOCK).cast("int")
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.greatest(blocks, F.lit(1))).cast("int")
 
-    Any two rows of a key share a group. A key of at most ``BLOCK`` rows is one group.
+
+def _with_guides(rows: DataFrame, key: str) -> DataFrame:
+    """``rows(doc_id, members, ...)`` with ``group``: a block of its key's rows, which some rows share with all blocks.
+
+    A key of at most ``BLOCK`` rows is one group.
     """
-    pair = F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))
+    blocks = _blocks(F.col("members"))
+    guide = F.pmod(F.xxhash64(F.lit("guide"), "doc_id"), F.col("members")) < GUIDES
+    to = F.when((blocks > 1) & guide, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    return rows.withColumn("block", F.explode(to)).withColumn("group", F.xxhash64(key, "block"))
+
+
+def _across_parts(spark: SparkSession, rows: DataFrame, key: str, part: str) -> DataFrame:
+    """``rows(doc_id, ...)`` of keys with several parts, with ``group``: any two rows of a key share one, unless both are of its largest part.
+
+    A key of at most ``BLOCK`` rows is one group.
+    """
+    parts = rows.groupBy(key, part).agg(F.count("*").alias("rows"))
+    divided = parts.groupBy(key).agg(
+        F.max_by(part, F.struct("rows", part)).alias("main"), F.max("rows").alias("main_rows"), F.sum("rows").alias("all_rows")
+    )
+    divided = written(spark, divided.where("main_rows < all_rows"), "divided-groups")
+    inside = F.col(part) == F.col("main")
+    main, rest = _blocks(F.col("main_rows")), _blocks(F.col("all_rows") - F.col("main_rows"))
+    own = F.when(inside, _block(main)).otherwise(main + _block(rest))
+    others = F.sequence(F.when(inside, main).otherwise(0), main + rest - 1)
+    small = F.col("all_rows") <= BLOCK
     return (
-        members.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
-        .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("group", F.when(F.col("blocks") == 1, F.col(key)).otherwise(pair))
+        rows.join(divided.hint("merge"), key)
+        .withColumn("own", F.when(small, 0).otherwise(own))
+        .withColumn("other", F.explode(F.when(small, F.array(F.lit(0))).otherwise(others)))
+        .withColumn("group", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
     )
 
 
@@ -232,29 +263,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
         "shingle-classes",
     )
-    keys = classes.select("doc_id", "signature").mapInArrow(_keys, "key long, doc_id long")
-    shared = written(
-        spark, keys.withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1"), "shared-keys"
-    )
-    labels = classes.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", "signature", F.col("doc_id").alias("component")
-    )
-    labels = written(spark, labels, "labels")
-    more = True
-    while more:
-        pairs = written(spark, _candidates(shared, labels), "candidate-pairs")
-        labels = _merge(spark, labels, pairs)
-        more = bool(pairs.where("more").limit(1).count())
-    families = labels.select("doc_id", "component", F.count("*").over(Window.partitionBy("component")).alias("members"))
-    # The list of members grows with the corpus, so it is never broadcast, however small it looks.
-    compared = _in_blocks(families.where("members > 1"), "component").select("group", "doc_id").hint("merge")
-    links = (
-        compared.join(texts, "doc_id")
-        .select("group", "doc_id", "text")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(_links(percent), "a long, b long")
-    )
+    labels = _families(spark, classes)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
+    families = written(spark, labels.select("doc_id", "component").join(sizes.hint("merge"), "component"), "families")
+    links = written(spark, _compared(_with_guides(families, "component"), texts, percent), "links")
+    large = families.where(F.col("members") > BLOCK)
+    if large.limit(1).count():
+        parts = large.join(component_roots(spark, links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        parts = parts.select("doc_id", "component", F.coalesce("root", "doc_id").alias("part"))
+        links = links.union(_compared(_across_parts(spark, parts, "component", "part"), texts, percent))
     labels = component_roots(spark, links).toDF("doc_id", "component")
     roots = labels.select("doc_id", "component").join(
         classes.select("doc_id", "set_a", "set_b", "n_shingles"), "doc_id", "right"
@@ -268,12 +285,29 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     )
 
 
-def _candidates(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    key = Window.partitionBy("key")
-    members = shared.join(labels, "doc_id").withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)})
+def _families(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """(doc_id, signature, component) for the ``classes`` that share a key: components as far as signatures within the distance lead."""
+    keys = classes.select("doc_id", "signature").mapInArrow(_keys, "key long, doc_id long")
+    counts = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = written(spark, keys.join(counts.hint("merge"), "key"), "shared-keys")
+    labels = classes.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", "signature", F.col("doc_id").alias("component")
+    )
+    labels = written(spark, labels, "labels")
+    pairs = written(spark, _candidates(_with_guides(shared.join(labels, "doc_id"), "key")), "candidate-pairs")
+    labels = _merge(spark, labels, pairs)
+    more = pairs.where("more").limit(1).count() or shared.where(F.col("members") > BLOCK).limit(1).count()
+    while more:
+        pairs = _candidates(_across_parts(spark, shared.join(labels, "doc_id"), "key", "component"))
+        pairs = written(spark, pairs, "candidate-pairs")
+        labels = _merge(spark, labels, pairs)
+        more = pairs.where("more").limit(1).count()
+    return labels
+
+
+def _candidates(grouped: DataFrame) -> DataFrame:
     return (
-        _in_blocks(members.where("low <> high"), "key")
-        .select("group", "doc_id", "component", "signature")
+        grouped.select("group", "doc_id", "component", "signature")
         .repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(_joined_groups, "a long, b long, more boolean")
@@ -282,6 +316,20 @@ def _candidates(shared: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _compared(grouped: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of each group, from their whole texts."""
+    # The list of members grows with the corpus, so it is never broadcast, however small it looks.
+    return (
+        grouped.select("group", "doc_id")
+        .hint("merge")
+        .join(texts, "doc_id")
+        .select("group", "doc_id", "text")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(_links(percent), "a long, b long")
+    )
+
+
 def _merge(spark: SparkSession, labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` after the components at both ends of each link have become one."""
     names = labels.select("doc_id", "component")

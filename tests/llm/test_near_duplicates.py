@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from linger.llm import near_duplicates as nd
 
@@ -69,6 +70,7 @@ def test_small_blocks_and_many_rounds_change_nothing(spark, monkeypatch):
             text[rng.randrange(130)] = f"e{i}-{k}"
         rows.append((i, " ".join(text)))
     monkeypatch.setattr(nd, "BLOCK", 16)
+    monkeypatch.setattr(nd, "GUIDES", 2)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert result(nd.near_duplicate_groups(spark, docs)) == brute_force(rows)
 
@@ -87,3 +89,15 @@ def test_keys_bring_every_pair_within_the_distance_together():
     for _ in range(2000):
         differs = set(rng.choice(nd.VALUES, nd.DISTANCE, replace=False).tolist())
         assert any(not differs & set(places) for places in keys)
+
+
+def test_rows_sent_for_a_large_family_grow_in_proportion(spark):
+    for n in (20_000, 80_000):
+        rows = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("component"), F.lit(n).alias("members"))
+        assert n <= nd._with_guides(rows, "component").count() < 1.1 * n
+        # All but three are joined after the first look: those three meet every other row once more.
+        parts = rows.withColumn("part", F.when(F.col("doc_id") < 3, F.col("doc_id")).otherwise(5))
+        again = nd._across_parts(spark, parts, "component", "part")
+        assert again.count() < 1.1 * n
+        assert again.where("doc_id < 3").select("group").distinct().count() == again.select("group").distinct().count()
+        assert nd._across_parts(spark, rows.withColumn("part", F.lit(5)), "component", "part").count() == 0
