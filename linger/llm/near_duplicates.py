@@ -340,9 +340,23 @@ def _merge(spark: SparkSession, labels: DataFrame, links: DataFrame) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs(doc_id, text, ...)`` that their groups keep, as they are. Rows without ``doc_id`` all stay."""
-    others = near_duplicate_groups(spark, docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs(doc_id, text, ...)`` that their groups keep, as they are.
+
+    Of rows that repeat both id and text, one stays. Rows without ``doc_id``
+    count as repeated if any other row has the same text, and give way to rows
+    that have an id.
+    """
+    others = near_duplicate_groups(spark, docs).where("doc_id is not null and not kept").select(F.col("doc_id").alias("__id"))
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null")
+    repeated = written(spark, counts.select(F.col("doc_id").alias("__id")), "repeated-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("__id"))
+    if not repeated.limit(1).count():
+        return docs.join(others, same, "left_anti")
+    docs = docs.join(written(spark, others.distinct(), "other-copies"), same, "left_anti")
+    again = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    named = docs.where("doc_id is not null").select(F.sha2("text", 256).alias("__text"))
+    nameless = again.where("doc_id is null").join(named, F.sha2("text", 256) == F.col("__text"), "left_anti")
+    return docs.join(repeated, same, "left_anti").unionByName(again.where("doc_id is not null")).unionByName(nameless)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,11 @@ def test_rows_sent_for_a_large_family_grow_in_proportion(spark):
         assert again.count() < 1.1 * n
         assert again.where("doc_id < 3").select("group").distinct().count() == again.select("group").distinct().count()
         assert nd._across_parts(spark, rows.withColumn("part", F.lit(5)), "component", "part").count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d e f", 1), (1, "a b c d e f", 1), (2, "a b c d e f", 1), (None, "a b c d e f", 1)]
+    rows += [(None, "g h", 1), (None, "g h", 1), (None, None, 1), (3, None, 1), (4, "i j", 1), (5, "", 1)]
+    got = nd.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, rows int")).collect()
+    expected = [(1, "a b c d e f"), (3, None), (4, "i j"), (5, ""), (None, "g h"), (None, None)]
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in got))) == sorted(map(repr, expected))
