@@ -43,3 +43,16 @@ def test_corpus_mixture_leaves_nothing_out(spark, sf0001):
     assert got.where("epoch = 0").count() == docs.count()
     assert got.count() > docs.count()
     assert mixing.mix_corpus(spark, docs.limit(0)).collect() == []
+
+
+def test_a_leaf_reads_a_prefix_of_its_seeded_order(spark):
+    rows = [(i, "word " * (i % 37), "hot" if i % 3 else "cold") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+    def taken(budget, seed):
+        got = mixing.mix_sources(spark, docs, {"source": F.col("source")}, lambda path, n: 1.0, lambda t: budget, seed=seed)
+        return {r.doc_id for r in got.collect()}
+
+    some, more, others = taken(2000, 1), taken(4000, 1), taken(2000, 2)
+    assert some < more
+    assert len(some & others) < len(some) / 2
