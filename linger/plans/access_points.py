@@ -1,4 +1,4 @@
-"""The access points themselves: silence and wrong clocks, both of which distort dwell.
+"""The access points themselves: silence and wrong clocks, both of which distort dwell, and where inside a site devices stay.
 
 Medians are exact. They are aggregates that count equal values, first on the side of the scan, so a
 busy access point brings as many values to its task as its lags differ, not as it has sightings.
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from linger.functions.batches import floor_div
 from linger.functions.keys import lower_key
-from linger.plans.visits import DAY_SECONDS, utc_day
+from linger.plans.visits import DAY_SECONDS, site_devices, timed_sightings, utc_day
 from linger.session import run_folder
-from linger.settings import BATCH_SECONDS
+from linger.settings import BATCH_SECONDS, GAP_SECONDS
 from linger.sources.tables import read_archive
 
 # Sightings with a time that an access point needs before its clock is corrected.
@@ -92,6 +92,28 @@ def archive_clock_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sightings")
 
 
+def access_point_dwell_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per access point and day: devices placed there, the minutes they stayed and how often they left for another one of the site.
+
+    A device is placed at the access point that hears it strongest, minute by minute, and stays there until it is
+    placed anew, unless that takes over half an hour. Sightings without a signal strength (0) place nothing.
+    """
+    rows = timed_sightings(read_archive(spark, tables_dir)).where("signal <> 0 and ap_mac is not null")
+    rows = site_devices(rows, lower_key(F.col("ap_mac")).alias("access_point"), "signal", floor_div(F.col("timestamp"), 60).alias("minute"))
+    # one row for each minute in which a device was heard, however many access points heard it
+    strongest = F.min_by("access_point", F.struct(-F.col("signal").cast("long"), "access_point")).alias("access_point")
+    placed = rows.groupBy("site", "device", "minute").agg(strongest)
+    order = Window.partitionBy("site", "device").orderBy("minute")
+    stay = F.lead("minute").over(order) - F.col("minute")
+    moved = F.lead("access_point").over(order) != F.col("access_point")
+    stays = placed.select("*", stay.alias("stay"), moved.alias("moved")).withColumn("lasts", F.coalesce(F.col("stay") <= GAP_SECONDS // 60, F.lit(False)))
+    key = ["site", "access_point", "day"]
+    per_device = stays.groupBy("site", "access_point", utc_day(F.col("minute") * 60).alias("day"), "device").agg(
+        F.sum(F.when(F.col("lasts"), F.col("stay")).otherwise(0)).alias("minutes"), F.count_if(F.col("lasts") & F.col("moved")).alias("departures")
+    )
+    return per_device.groupBy(*key).agg(F.count("*").alias("devices"), F.sum("minutes").alias("minutes"), F.sum("departures").alias("departures"))
+
+
 # Lags and the middle rank of each group, in DuckDB.
 _LAGS_SQL = """
 WITH s AS (
@@ -130,3 +152,19 @@ SELECT ap_mac, "timestamp" + CASE WHEN "timestamp" <> 0 AND abs(error) > 120 THE
 FROM s LEFT JOIN e USING (access_point)
 """
 )
+
+ACCESS_POINT_DWELL_DAILY_SQL = """
+WITH s AS (
+  SELECT trim(lower(asset_group_id), ' ') AS site, regexp_replace(lower(client_mac), '[:-]', '', 'g') AS device,
+         CAST(floor("timestamp" / 60) AS BIGINT) AS minute, lower(ap_mac) AS access_point, signal
+  FROM sightings
+  WHERE "timestamp" <> 0 AND signal <> 0 AND ap_mac IS NOT NULL AND asset_group_id IS NOT NULL AND client_mac IS NOT NULL),
+p AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY site, device, minute ORDER BY signal DESC, access_point) = 1),
+n AS (
+  SELECT *, lead(minute) OVER o - minute AS stay, lead(access_point) OVER o AS next_point
+  FROM p WINDOW o AS (PARTITION BY site, device ORDER BY minute))
+SELECT site, access_point, CAST(make_timestamp(minute * 60000000) AS DATE) AS day, count(DISTINCT device) AS devices,
+       CAST(coalesce(sum(stay) FILTER (WHERE stay <= 30), 0) AS BIGINT) AS minutes,
+       count(*) FILTER (WHERE stay <= 30 AND next_point <> access_point) AS departures
+FROM n GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ from linger.settings import BATCH_SECONDS, DEFAULT_GROUP, QUARANTINE
 from linger.sources.log import deliver_records, delivered_ranges, log_stream
 from linger.sources.tables import read_committed, read_ledger, read_log, table_path
 from linger.streaming.job import DwellStream, run_until_idle
+from linger.streaming.outages import SILENCE_SECONDS, OutageWatch
 
 # Log files that one micro-batch delivers at most.
 FILES_PER_DELIVERY = 1000
@@ -130,3 +131,17 @@ def run_resumed_stream(
 def dwell_stream_resume(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP, cap: int = QUARANTINE.cap_per_batch) -> DataFrame:
     """What a job started anew publishes for a consumer group's unread records."""
     return run_resumed_stream(spark, tables_dir, group, cap).results()
+
+
+def run_outage_watch(spark: SparkSession, tables_dir: str, silence: int = SILENCE_SECONDS, batches: int = BATCHES_PER_DELIVERY) -> OutageWatch:
+    """Watch the access points over the stored log, delivered in parts of ``batches`` 120 s batches."""
+    folder = run_folder(spark, "access_point_outages")
+    watch = OutageWatch(spark, f"{folder}/watch", silence)
+    for stream in deliveries(read_log(spark, tables_dir), f"{folder}/log", batches):
+        run_until_idle(watch.start(stream, trigger={"availableNow": True}))
+    return watch
+
+
+def access_point_outage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silence of an access point of more than half an hour, and when it was heard again."""
+    return run_outage_watch(spark, tables_dir).outages()
