@@ -9,13 +9,15 @@ two texts together is the same rule applied to the union of their hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linger.llm.tables import written
 from linger.llm.text_hashes import shingle_sets
 from linger.sources.tables import read_table
 
@@ -94,31 +96,71 @@ def fingerprinted(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def with_next_text(docs: DataFrame, pieces: int = 256) -> DataFrame:
-    """``docs(doc_id, text)`` with ``next_text``, the text of the next smaller ``doc_id``; the smallest is followed by the largest.
+def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row with the text of the one after it, which the last row of a task lacks.
 
-    Rows are dealt out by ranges of ``doc_id`` with about as many rows each. The
-    first row of a range is also dealt to the range before, where it follows the
-    last one, so no task needs more than its own range. Rows with equal ids
-    follow each other by text.
+    ``edge`` is 1 for the first row, 2 for the last and 3 for one that is both.
     """
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / pieces for i in range(1, pieces)], 10 * pieces)).first()[0]
-    own = F.lit(0)
-    if cuts:
-        cuts = sorted(set(cuts), reverse=True)
-        own = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut > F.col("doc_id")))
-    dealt = docs.withColumn("range", own)
-    heads = sorted((r.range, r.head) for r in dealt.groupBy("range").agg(F.max("doc_id").alias("head")).collect())
-    before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
-    if before:
-        places = F.create_map(*(F.lit(x) for pair in before.items() for x in pair))
-        copy = F.array(F.struct(F.element_at(places, F.col("doc_id")).alias("range"), F.lit(True).alias("copy")))
-        both = F.concat(F.array(F.struct(F.col("range"), F.lit(False).alias("copy"))), F.when(F.col("doc_id").isin(*before), copy).otherwise(F.array().cast("array<struct<range:int,copy:boolean>>")))
-        dealt = dealt.select("doc_id", "text", F.explode(both).alias("to")).select("doc_id", "text", "to.*")
-    else:
-        dealt = dealt.withColumn("copy", F.lit(False))
-    order = Window.partitionBy("range").orderBy("copy", F.desc("doc_id"), "text")
-    return dealt.withColumn("next_text", F.lead("text").over(order)).where("not copy").select("doc_id", "text", "next_text")
+    part, edge, ids, texts = TaskContext.get().partitionId(), 1, None, None
+
+    def rows(following: pa.Array, last: int) -> pa.RecordBatch:
+        n = len(following)
+        edges = np.zeros(n, np.int32)
+        edges[0] = edge
+        edges[-1] += last
+        columns = [ids.slice(0, n), texts.slice(0, n), following, pa.array(np.full(n, part, np.int32)), pa.array(edges)]
+        return pa.record_batch(columns, names=["doc_id", "text", "next_text", "part", "edge"])
+
+    for batch in batches:
+        if batch.num_rows:
+            ids = batch.column(0) if ids is None else pa.concat_arrays([ids, batch.column(0)])
+            texts = batch.column(1) if texts is None else pa.concat_arrays([texts, batch.column(1)])
+            if len(ids) > 1:
+                yield rows(texts.slice(1), 0)
+                edge = 0
+            ids, texts = ids.slice(len(ids) - 1), texts.slice(len(texts) - 1)
+    if ids is not None:
+        yield rows(pa.nulls(1, texts.type), 2)
+
+
+def beside_next(spark: SparkSession, docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on ``docs(doc_id, text)`` with ``next_text``, the text of the next smaller ``doc_id``; the smallest is followed by the largest.
+
+    Rows are exchanged once, by ranges of ``doc_id``, as many as the session has
+    shuffle partitions, and pass through each task in order. Only the last row of
+    a range waits for the first of the next one. Rows with equal ids follow each
+    other by a hash of their texts. ``work`` goes row by row and keeps columns it does not know.
+    """
+    order = [F.desc("doc_id"), F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, next_text string"
+    followed = ordered.mapInArrow(_followed, f"{schema}, part int, edge int").withColumn("edge_text", F.when(F.col("edge") > 0, F.col("text")))
+    done = written(spark, work(followed), "documents-beside-next")
+    # One row for each range; the last range is followed by the first.
+    heads = done.where("edge in (1, 3)").select("part", F.col("edge_text").alias("next_text"))
+    ranges = heads.select("part").selectExpr("part", "coalesce(lead(part) over (order by part), min(part) over ()) as next_part")
+    tails = done.where("edge >= 2").select("doc_id", F.col("edge_text").alias("text"), "part").join(ranges, "part")
+    tails = tails.join(heads.withColumnRenamed("part", "next_part"), "next_part").select("doc_id", "text", "next_text")
+    return done.where("edge < 2").drop("part", "edge", "edge_text").unionByName(work(tails))
+
+
+def _likeness_to(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, edited, following = ([from_text(x) for x in batch.column(c).to_pylist()] for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
+        near = [pa.array([likeness(a, b) for a, b in zip(own, other)], pa.float64()) for other in (edited, following)]
+        kept = batch.drop_columns(["next_fingerprint"])
+        yield pa.record_batch([*kept.columns, *near], names=[*kept.schema.names, "near_edited", "near_next"])
+
+
+def edited_likeness(texts: DataFrame) -> DataFrame:
+    """Fingerprints of ``texts(text, next_text, ...)`` and of each text with its last third replaced by the beginning of the next one."""
+    texts = texts.withColumns({"n_chars": F.length("text").cast("long"), "third": F.expr("cast(length(text) div 3 as int)")})
+    texts = texts.withColumn("edited", F.concat(F.expr("left(text, length(text) - third)"), F.expr("left(next_text, third)")))
+    texts = texts.withColumn("edited_sha256", F.sha2("edited", 256)).drop("third")
+    sketched = fingerprinted(texts, {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": "next_fingerprint"})
+    sketched = sketched.drop("text", "edited", "next_text")
+    near = sketched.drop("next_fingerprint").withColumns({"near_edited": F.lit(0.0), "near_next": F.lit(0.0)})
+    return sketched.mapInArrow(_likeness_to, near.schema)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,20 +170,5 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     document, which shows how the estimate follows a known change.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = with_next_text(docs).withColumns({"n_chars": F.length("text").cast("long"), "third": F.expr("cast(length(text) div 3 as int)")})
-    texts = texts.withColumn(
-        "edited", F.concat(F.expr("left(text, length(text) - third)"), F.expr("left(next_text, third)"))
-    ).withColumn("edited_sha256", F.sha2("edited", 256))
-    sketched = fingerprinted(texts, {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": "next_fingerprint"})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, edited, following = ([from_text(x) for x in batch.column(i).to_pylist()] for i in (3, 4, 5))
-            near = [pa.array([likeness(a, b) for a, b in zip(own, other)], pa.float64()) for other in (edited, following)]
-            yield pa.record_batch([*batch.columns[:5], *near], names=[*batch.schema.names[:5], "near_edited", "near_next"])
-
-    columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"]
-    return sketched.select(columns).mapInArrow(
-        compare,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
-    )
+    columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    return beside_next(spark, docs, edited_likeness).select(columns)

@@ -31,8 +31,9 @@ def shard_documents(
 
     Splitters are searched on keys and sizes alone; whole rows are exchanged
     once. A shard's size differs from the mean by at most ``tolerance`` of it, or
-    by one row where rows are larger than that. Large shards are numbered in
-    parts of about ``part_bytes``, so that no task sorts a whole one.
+    by one row where rows are larger than that. A shard is numbered in parts of
+    about ``part_bytes``, dealt by id, so that no task sorts a whole one however
+    large the table; the number of splitters is that of the shards.
 
     Null ids and texts are keys like any other. Rows that repeat both id and text
     stay together. Columns named like the new ones are replaced.
@@ -42,20 +43,20 @@ def shard_documents(
     keys = written(spark, docs.select(key.cast(KEY).alias("key"), row_bytes(F.col("text")).alias("size")), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     parts = max(1, math.ceil(total / shards / part_bytes))
-    count = shards * parts
-    cuts = find_cuts(keys, [total * i // count for i in range(1, count)], tolerance * total / count / 2, grain=HASH_SPAN)
-    rows_before = [0, *(c.rows for c in cuts)]
-    first = [rows_before[i] - rows_before[i - i % parts] for i in range(count)]
-    numbered = docs.withColumns({"size": row_bytes(F.col("text")), "__key": key.cast(KEY)}).withColumn(
-        "__part", cuts_below(F.col("__key"), [c.key for c in cuts])
-    )
-    place = F.row_number().over(Window.partitionBy("__part").orderBy("__key")) - 1
-    return numbered.withColumns(
-        {
-            "shard": F.expr(f"cast(__part div {parts} as int)"),
-            "slot": place + F.element_at(F.array(*(F.lit(x).cast("long") for x in first)), F.col("__part") + 1),
-        }
-    ).drop("__key", "__part")
+    cuts = find_cuts(keys, [total * i // shards for i in range(1, shards)], tolerance * total / shards / 2, grain=HASH_SPAN)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        part = F.pmod("__key", F.lit(HASH_SPAN).cast(KEY)) % parts
+        return rows.withColumns({"shard": cuts_below(F.col("__key"), [c.key for c in cuts]), "__part": part.cast("int")})
+
+    counts = placed(keys.withColumnRenamed("key", "__key")).groupBy("shard", "__part").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("__part")) - F.col("rows")
+    firsts = written(spark, counts.select("shard", "__part", before.alias("__first")), "shard-parts")
+    numbered = placed(docs.withColumns({"size": row_bytes(F.col("text")), "__key": key.cast(KEY)}))
+    place = F.row_number().over(Window.partitionBy("shard", "__part").orderBy("__key")) - 1
+    # The rows already lie by shard and part, so the join moves only the small table.
+    joined = numbered.withColumn("__place", place).join(firsts, ["shard", "__part"])
+    return joined.select(*docs.columns, "size", "shard", (F.col("__first") + F.col("__place")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

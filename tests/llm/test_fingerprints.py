@@ -31,13 +31,17 @@ def test_short_texts_are_compared_exactly():
 
 
 def test_each_text_is_followed_by_that_of_the_next_smaller_id(spark):
+    same = lambda df: df
+    schema = "doc_id long, text string"
     rows = [(i * i, f"text {i}") for i in range(200)] + [(-5, None)]
-    got = fp.with_next_text(spark.createDataFrame(rows, "doc_id long, text string"), pieces=7).collect()
     ordered = [t for _, t in sorted(rows, key=lambda r: -r[0])]
-    assert {r.text: r.next_text for r in got} == dict(zip(ordered, ordered[1:] + ordered[:1]))
-    assert len(got) == len(rows)
-    assert fp.with_next_text(spark.createDataFrame([], "doc_id long, text string")).collect() == []
-    assert [r.next_text for r in fp.with_next_text(spark.createDataFrame([(1, "x")], "doc_id long, text string")).collect()] == ["x"]
+    for count in (1, 2, 3, 9, 201):
+        some, texts = sorted(rows)[-count:], ordered[:count]
+        got = fp.beside_next(spark, spark.createDataFrame(some, schema), same).collect()
+        assert len(got) == count and {r.text: r.next_text for r in got} == dict(zip(texts, texts[1:] + texts[:1]))
+    assert fp.beside_next(spark, spark.createDataFrame([], schema), same).collect() == []
+    again = fp.beside_next(spark, spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (None, "c")], schema), same).collect()
+    assert sorted(r.text for r in again) == sorted(r.next_text for r in again) == ["a", "b", "b", "c"]
 
 
 def test_stored_documents(spark, sf0001):

@@ -32,6 +32,14 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert len(places["hot text " * 20]) <= 5
 
 
+def test_more_parts_leave_shards_as_they_are(spark):
+    docs = spark.createDataFrame([(i, f"t{i % 300} " * (i % 40)) for i in range(2000)], "doc_id long, text string")
+    few, many = (shard_documents(spark, docs, 4, part_bytes=b).collect() for b in (1 << 30, 2000))
+    assert {r.doc_id: r.shard for r in few} == {r.doc_id: r.shard for r in many}
+    for part in by_shard(many).values():
+        assert sorted(r.slot for r in part) == list(range(len(part)))
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, size string, shard string"
     assert shard_documents(spark, spark.createDataFrame([], schema), 4).collect() == []
