@@ -135,7 +135,8 @@ def beside_next(spark: SparkSession, docs: DataFrame, work: Callable[[DataFrame]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, next_text string"
     followed = ordered.mapInArrow(_followed, f"{schema}, part int, edge int").withColumn("edge_text", F.when(F.col("edge") > 0, F.col("text")))
-    done = written(spark, work(followed), "documents-beside-next")
+    # Hexadecimal digits take half the space under a coding by frequency.
+    done = written(spark, work(followed), "documents-beside-next", compression="zstd")
     # One row for each range; the last range is followed by the first.
     heads = done.where("edge in (1, 3)").select("part", F.col("edge_text").alias("next_text"))
     ranges = heads.select("part").selectExpr("part", "coalesce(lead(part) over (order by part), min(part) over ()) as next_part")
