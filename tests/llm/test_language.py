@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from linger.llm import language
 
@@ -50,3 +51,12 @@ def test_odd_texts(spark):
     assert language.train_language_model(labelled.where("false")) is None
     assert {r.lang_pred for r in language.identify_language(docs, None).collect()} == {"und"}
     assert language.identify_language(docs.where("false"), model).collect() == []
+
+
+def test_held_out_documents_leave_the_model_unchanged(spark, sf0001, tmp_path):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    swapped = docs.withColumns({"lang": F.when(held_out, "xx").otherwise(F.col("lang")), "text": F.when(held_out, F.reverse("text")).otherwise(F.col("text"))})
+    swapped.write.parquet(str(tmp_path / "documents.parquet"))
+    before, after = ({r.doc_id: r for r in language.document_languages(spark, t).collect() if not r.held_out} for t in (sf0001, str(tmp_path)))
+    assert before == after and len(before) > 100

@@ -1,4 +1,10 @@
+import math
+import re
+import string
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from linger.llm import quality
 
@@ -34,3 +40,23 @@ def test_odd_tables(spark):
     rows = [(1, None, 1, 1), (1, None, 1, 1), (None, "", 0, 0), (2, "word " * 50000, None, None)]
     got = quality.quality_sample(spark, spark.createDataFrame(rows, schema), labels).collect()
     assert len(got) == 4 and all(r.selected for r in got)
+
+
+def test_weights_equal_plain_counts(spark):
+    # made-up texts
+    rows = [("Buy now !! buy now", False), ("the old mill stood by the river", True), ("the river ran, and ran", True), ("now now now", False), ("", False)]
+    marks = re.escape(string.punctuation)
+
+    def grams(text):
+        tokens = re.findall(rf"[{marks}]+|[^\s{marks}]+", text.lower())
+        # a word said twice in a row is one feature, whatever the word
+        return tokens, tokens + [(a, b) if a != b else "twice" for a, b in zip(tokens, tokens[1:])]
+
+    raw, target = (Counter(g for text, good in rows if good or every for g in grams(text)[1]) for every in (True, False))
+    buckets = 1 << quality.BUCKET_BITS
+    ratio = lambda g: math.log((target[g] + 1) / (target.total() + buckets)) - math.log((raw[g] + 1) / (raw.total() + buckets))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, target boolean")
+    got = {r.doc_id: r.log_weight for r in quality.weighed(docs, quality.log_ratios(docs.select("text", "target"))).collect()}
+    for i, (text, _) in enumerate(rows):
+        tokens, features = grams(text)
+        assert got[i] == pytest.approx(quality.LENGTH * sum(map(ratio, features)) / max(1, len(tokens)))
